@@ -31,18 +31,22 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inne
 
 
 def with_position(df: DataFrame, order: str, name: str = "row_id",
-                  block_width: int = DEFAULT_BLOCK_WIDTH, tiebreak: list[str] | None = None) -> DataFrame:
-    """Add the 0-based position of each row when sorted by ``order`` (ties in
-    any order, or by ``tiebreak``)."""
-    ordering = [F.col(order)] + [F.col(c) for c in (tiebreak or [])]
+                  block_width: int = DEFAULT_BLOCK_WIDTH, tiebreak: list[str] | None = None,
+                  leading: list[str] | None = None) -> DataFrame:
+    """Add the 0-based position of each row when sorted by ``leading`` columns
+    and then the non-negative integer ``order`` (ties in any order, or by
+    ``tiebreak``)."""
+    lead = list(leading or [])
+    ordering = [F.col(c) for c in lead] + [F.col(order)] + [F.col(c) for c in (tiebreak or [])]
+    keys = lead + ["_blk"]
     blocked = df.withColumn("_blk", block_of(order, block_width))
-    offsets = (blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = (blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.sum("_n").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
                .drop("_n"))
-    ranked = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy("_blk").orderBy(*ordering)))
-    return (join_small(ranked, offsets, ["_blk"])
+    ranked = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering)))
+    return (join_small(ranked, offsets, keys)
             .withColumn(name, (F.col("_offset") + F.col("_rn") - F.lit(1)).cast("long"))
             .drop("_blk", "_offset", "_rn"))
 
