@@ -17,3 +17,17 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_with_tasks() -> None:
+    """Serialise this package's functions by value inside Python tasks, so
+    executors run pandas UDFs and stateful functions without the package
+    being installed on them."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

@@ -40,9 +40,16 @@ def confusion_matrix(df: DataFrame, predicted: str | Column, actual: str | Colum
     return df.agg(*aggs)
 
 
-def metric_columns(tp: Column = F.col("tp"), fp: Column = F.col("fp"),
-                   tn: Column = F.col("tn"), fn: Column = F.col("fn")) -> list[Column]:
-    """Precision, recall, F1, accuracy and specificity; 0.0 on zero denominators."""
+def metric_columns(tp: Column | None = None, fp: Column | None = None,
+                   tn: Column | None = None, fn: Column | None = None) -> list[Column]:
+    """Precision, recall, F1, accuracy and specificity; 0.0 on zero denominators.
+
+    The counts default to the columns tp, fp, tn and fn.
+    """
+    tp = F.col("tp") if tp is None else tp
+    fp = F.col("fp") if fp is None else fp
+    tn = F.col("tn") if tn is None else tn
+    fn = F.col("fn") if fn is None else fn
     precision = _ratio(tp, tp + fp)
     recall = _ratio(tp, tp + fn)
     return [

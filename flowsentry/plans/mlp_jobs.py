@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.features import feature_vector
@@ -18,7 +18,10 @@ from flowsentry.operators.split import train_test_split as split_rows
 from flowsentry.session import job_folder
 from flowsentry.sources.tables import NETWORK_LAYERS, TEST_CAPTURE, read_capture, read_table
 
-NO_NAN = F.forall(F.col("features"), lambda v: ~F.isnan(v))
+
+def no_nan(features: str = "features") -> Column:
+    """True when no value of the feature array is NaN."""
+    return F.forall(F.col(features), lambda v: ~F.isnan(v))
 
 
 def with_features(df: DataFrame) -> DataFrame:
@@ -28,7 +31,7 @@ def with_features(df: DataFrame) -> DataFrame:
 
 def training_rows(df: DataFrame) -> DataFrame:
     """Labelled rows whose features hold no NaN."""
-    return with_features(df).filter(F.col("target").isNotNull() & NO_NAN)
+    return with_features(df).filter(F.col("target").isNotNull() & no_nan())
 
 
 def _given_network(spark: SparkSession, data_dir: str) -> M.Network:
