@@ -181,16 +181,22 @@ def score_expression(df: DataFrame, net: Network, features: str, name: str = "pr
 
 def score_pandas(df: DataFrame, net: Network, features: str, name: str = "probability") -> DataFrame:
     """``df`` with the network output from an Arrow-batched pandas UDF; the
-    weights travel once per task inside the function closure."""
+    weights travel once per task inside the function closure.
+
+    Arrow turns NaN results into nulls, so rows whose features hold a NaN or
+    null get NaN on the JVM side instead.
+    """
     params = net
+    width = net.layers[0].n_in
 
     @F.pandas_udf(T.DoubleType())
     def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for feats in batches:
-            x = np.stack(feats.to_numpy()) if len(feats) else np.zeros((0, params.layers[0].n_in))
-            yield pd.Series(params.predict_batch(x) if len(feats) else np.zeros(0))
+            x = np.array(feats.tolist(), dtype=float).reshape(len(feats), width)
+            yield pd.Series(params.predict_batch(x))
 
-    return df.withColumn(name, _score(F.col(features)))
+    unusable = F.exists(F.col(features), lambda v: v.isNull() | F.isnan(v))
+    return df.withColumn(name, F.when(unusable, F.lit(float("nan"))).otherwise(_score(F.col(features))))
 
 
 def score(df: DataFrame, net: Network, features: str = "features", name: str = "probability",
