@@ -3,8 +3,9 @@
 The graph is undirected and bipartite. Edges are built by one grouped
 aggregate, so repeated connections collapse map-side before any shuffle.
 Loops (reachability, components) are driver-controlled sequences of
-distributed joins; each round is checkpointed to the shared folder so the
-lineage stays short and a lost executor recomputes one round only.
+distributed joins; each round is written to the job's folder under the shared
+checkpoint root and read back, so the lineage stays short and a lost executor
+recomputes one round only.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.session import checkpoint_root
+from flowsentry.session import Scratch, checkpoint_root
 
 HOST_PREFIX = "host:"
 SERVICE_PREFIX = "service:"
@@ -139,18 +140,18 @@ def reachable(edges: DataFrame, start: str, max_rounds: int = MAX_ROUNDS) -> Dat
     """Nodes reachable from ``start`` with their shortest hop count; the
     start is included even when it is not in the graph."""
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    adj = adjacency(edges).checkpoint()
+    scratch = Scratch(spark, "reachable")
+    adj = scratch.materialize(adjacency(edges))
     visited = spark.createDataFrame([(start, 0)], "node string, hops int")
     frontier = visited
     for hop in range(1, max_rounds + 1):
         nxt = (frontier.join(adj, "node").select(F.col("neighbor").alias("node")).distinct()
                .join(visited, "node", "left_anti")
                .withColumn("hops", F.lit(hop)))
-        nxt = nxt.checkpoint()
+        nxt = scratch.materialize(nxt)
         if nxt.isEmpty():
             return visited
-        visited = visited.unionByName(nxt).checkpoint()
+        visited = scratch.materialize(visited.unionByName(nxt))
         frontier = nxt
     raise RuntimeError(f"reachability did not finish in {max_rounds} rounds")
 
@@ -182,12 +183,13 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     size. Hubs are handled by partial aggregation and skew-aware joins; no
     step pairs up the neighbours of a node.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = _undirected(edges.select(F.col("host").alias("u"), F.col("service").alias("v"))).checkpoint()
+    scratch = Scratch(edges.sparkSession, "components")
+    e = scratch.materialize(_undirected(edges.select(F.col("host").alias("u"), F.col("service").alias("v"))))
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        same = nxt.count() == e.count() and nxt.join(e, ["u", "v"], "left_anti").isEmpty()
+        nxt = scratch.materialize(_small_star(_large_star(e)))
+        diff = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+                .filter(F.col("_new").isNull() | F.col("_old").isNull()))
+        same = diff.isEmpty()
         e = nxt
         if same:
             break

@@ -59,3 +59,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job, under the shared root."""
     return os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+class Scratch:
+    """Intermediate tables of one job run, written under the shared root.
+
+    Writing a round's result and reading it back cuts the lineage, like a
+    reliable checkpoint, but computes the plan once instead of twice.
+    """
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark = spark
+        self.root = job_folder(spark, job)
+        self.n = 0
+
+    def materialize(self, df):
+        self.n += 1
+        path = os.path.join(self.root, f"step-{self.n:05d}")
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
