@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.features import CATEGORICAL_FEATURES, feature_value
-from flowsentry.operators.keys import join_small
+from flowsentry.operators.keys import MAX_BROADCAST_ROWS
 
 TIE_WINNER = "normal"
 
@@ -68,8 +68,13 @@ class NaiveBayesModel:
         self.counts = counts.select("cls", "feature", "value", "n")
         self.features = list(features)
         anchor = anchor_feature or self.features[0]
-        self.class_rows = {r["cls"]: r["class_rows"] for r in class_rows(self.counts, anchor).collect()}
-        self.domains = {r["feature"]: r["domain"] for r in domains(self.counts).collect()}
+        stats = (class_rows(self.counts, anchor).select(F.lit("class").alias("kind"), F.col("cls").alias("name"),
+                                                        F.col("class_rows").alias("size"))
+                 .unionByName(domains(self.counts).select(F.lit("feature").alias("kind"), F.col("feature").alias("name"),
+                                                          F.col("domain").cast("long").alias("size")))
+                 .collect())
+        self.class_rows = {r["name"]: r["size"] for r in stats if r["kind"] == "class"}
+        self.domains = {r["name"]: r["size"] for r in stats if r["kind"] == "feature"}
         # 'normal' first, then the rest by name: the order in which ties are won.
         self.classes = sorted(self.class_rows, key=lambda c: (c != TIE_WINNER, c))
         self.total = sum(self.class_rows.values())
@@ -96,7 +101,10 @@ class NaiveBayesModel:
         for j, f in enumerate(self.features):
             table = self.likelihoods(f).withColumnRenamed("value", f"_v{j}")
             renamed = table.select(f"_v{j}", *[F.col(f"_ll{i}").alias(f"_f{j}_ll{i}") for i in range(len(self.classes))])
-            out = join_small(out.withColumn(f"_v{j}", feature_value(f)), renamed, [f"_v{j}"], "left")
+            # One row per distinct training value of f: the domain size bounds the table.
+            if self.domains.get(f, 0) <= MAX_BROADCAST_ROWS:
+                renamed = F.broadcast(renamed)
+            out = out.withColumn(f"_v{j}", feature_value(f)).join(renamed, [f"_v{j}"], "left")
         for i, c in enumerate(self.classes):
             terms = [F.coalesce(F.col(f"_f{j}_ll{i}"), F.lit(self._unseen(c, f))) for j, f in enumerate(self.features)]
             total = F.lit(self._prior(c))

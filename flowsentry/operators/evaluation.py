@@ -31,13 +31,19 @@ def confusion_aggs(predicted: Column, actual: Column) -> list[Column]:
 
 def confusion_matrix(df: DataFrame, predicted: str | Column, actual: str | Column,
                      group_by: list[str] | None = None) -> DataFrame:
-    """tp, fp, tn, fn (optionally per group) in one aggregate."""
+    """tp, fp, tn, fn (optionally per group) in one aggregate.
+
+    The prediction and the truth are projected once before aggregating, so
+    each count reads two boolean columns instead of re-evaluating them.
+    """
     p = F.col(predicted) if isinstance(predicted, str) else predicted
     a = F.col(actual) if isinstance(actual, str) else actual
-    aggs = confusion_aggs(p, a)
-    if group_by:
-        return df.groupBy(*group_by).agg(*aggs)
-    return df.agg(*aggs)
+    keys = list(group_by or [])
+    narrowed = df.select(*keys, p.alias("_pred"), a.alias("_actual"))
+    aggs = confusion_aggs(F.col("_pred"), F.col("_actual"))
+    if keys:
+        return narrowed.groupBy(*keys).agg(*aggs)
+    return narrowed.agg(*aggs)
 
 
 def metric_columns(tp: Column | None = None, fp: Column | None = None,

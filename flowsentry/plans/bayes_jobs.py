@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import attack_class, is_attack
 from flowsentry.operators import bayes as B
-from flowsentry.operators.evaluation import confusion_aggs, metric_columns
+from flowsentry.operators.evaluation import confusion_aggs, confusion_matrix, metric_columns
 from flowsentry.operators.split import train_test_split as split_rows
 from flowsentry.session import job_folder
 from flowsentry.sources.tables import BAYES_COUNTS, TEST_CAPTURE, read_capture, read_table
@@ -72,7 +72,7 @@ def stored_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and metrics of the stored model on the test capture."""
     scored = _stored(spark, data_dir).predict(read_capture(spark, data_dir, TEST_CAPTURE))
-    counts = scored.agg(*confusion_aggs(F.col("predicted") == F.lit("attack"), is_attack("label")))
+    counts = confusion_matrix(scored, F.col("predicted") == F.lit("attack"), is_attack("label"))
     return counts.select("*", *metric_columns())
 
 
@@ -83,7 +83,7 @@ def bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     test = rows.filter(F.col("part") == "test")
     model = B.NaiveBayesModel(fit(train).cache())
     scored = model.predict(test)
-    counts = scored.agg(*confusion_aggs(F.col("predicted") == F.lit("attack"), is_attack("label")))
+    counts = confusion_matrix(scored, F.col("predicted") == F.lit("attack"), is_attack("label"))
     n_train = train.select(F.count(F.lit(1))).scalar()
     return counts.select(n_train.alias("train_rows"), (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("test_rows"),
                          "tp", "fp", "tn", "fn", *metric_columns())

@@ -12,6 +12,7 @@ from flowsentry.functions.features import feature_vector
 from flowsentry.functions.labels import attack_class, attack_target, is_attack
 from flowsentry.operators import bayes as B
 from flowsentry.operators import mlp as M
+from flowsentry.operators import evaluation as C
 from flowsentry.operators.evaluation import confusion_aggs, metric_columns
 from flowsentry.operators.rules import RuleSet
 from flowsentry.operators.split import train_test_split as split_rows
@@ -60,7 +61,7 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of the given network on the labelled test rows."""
-    return _scored_test(spark, data_dir).agg(*confusion_aggs(M.is_attack("probability"), is_attack("label")))
+    return C.confusion_matrix(_scored_test(spark, data_dir), M.is_attack("probability"), is_attack("label"))
 
 
 def _write_layers(spark: SparkSession, net: M.Network, job: str) -> str:
@@ -125,6 +126,6 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("predicted") == F.lit("attack")).alias("bayes"),
         M.is_attack("probability").alias("network"))
     long = verdicts.unpivot(["actual"], ["rules", "bayes", "network"], "model", "pred")
-    counts = long.groupBy("model").agg(*confusion_aggs(F.col("pred"), F.col("actual")))
+    counts = C.confusion_matrix(long, F.col("pred"), F.col("actual"), ["model"])
     return counts.select("model", "tp", "fp", "tn", "fn", *metric_columns(),
                          F.lit(None).cast("long").alias("score_ms"))

@@ -123,11 +123,11 @@ def rule_not(spark: SparkSession, data_dir: str, a: R.Rule | None = None) -> Dat
 def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches per default rule and rows matching several, with attack matches."""
     rs = R.RuleSet()
-    attack = F.coalesce(is_attack("label"), F.lit(False))
-    multi = rs.n_matched() >= F.lit(2)
+    attack = F.col("attack")
+    multi = F.col("n_rules") >= F.lit(2)
     aggs = []
     for i, r in enumerate(rs.rules):
-        aggs += [F.count_if(r.matches()).alias(f"m{i}"), F.count_if(r.matches() & attack).alias(f"a{i}")]
+        aggs += [F.count_if(F.col(f"r{i}")).alias(f"m{i}"), F.count_if(F.col(f"r{i}") & attack).alias(f"a{i}")]
     aggs += [F.count_if(multi).alias("m_multi"), F.count_if(multi & attack).alias("a_multi")]
     rows = [F.struct(F.lit(r.id).alias("rule_id"), F.lit(i + 1).alias("position"),
                      F.lit(r.severity).alias("severity"), F.col(f"m{i}").alias("matches"),
@@ -136,29 +136,36 @@ def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.append(F.struct(F.lit("MULTIPLE").alias("rule_id"), F.lit(len(rs.rules) + 1).alias("position"),
                          F.lit(None).cast("string").alias("severity"), F.col("m_multi").alias("matches"),
                          F.col("a_multi").alias("attack_matches")))
-    return read_capture(spark, data_dir).agg(*aggs).select(F.inline(F.array(*rows)))
+    verdicts = read_capture(spark, data_dir).select(
+        F.coalesce(is_attack("label"), F.lit(False)).alias("attack"), rs.n_matched().alias("n_rules"),
+        *[r.matches().alias(f"r{i}") for i, r in enumerate(rs.rules)])
+    return verdicts.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def rule_confusion_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of each default rule used alone, on the test capture."""
     rs = R.RuleSet()
-    actual = is_attack("label")
+    actual = F.col("actual")
     aggs, rows = [], []
     for i, r in enumerate(rs.rules):
-        cells = confusion_aggs(r.matches(), actual)
+        cells = confusion_aggs(F.col(f"r{i}"), actual)
         aggs += [c.alias(f"{name}{i}") for c, name in zip(cells, ["tp", "fp", "tn", "fn"])]
         rows.append(F.struct(F.lit(r.id).alias("rule_id"),
                              *[F.col(f"{name}{i}").alias(name) for name in ["tp", "fp", "tn", "fn"]]))
-    return read_capture(spark, data_dir, TEST_CAPTURE).agg(*aggs).select(F.inline(F.array(*rows)))
+    verdicts = read_capture(spark, data_dir, TEST_CAPTURE).select(
+        is_attack("label").alias("actual"), *[r.matches().alias(f"r{i}") for i, r in enumerate(rs.rules)])
+    return verdicts.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def rule_detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven default rules as one detector on the test capture: counts and metrics."""
     rs = R.RuleSet()
-    counts = read_capture(spark, data_dir, TEST_CAPTURE).agg(
+    verdicts = read_capture(spark, data_dir, TEST_CAPTURE).select(
+        rs.any_match().alias("pred"), is_attack("label").alias("actual"))
+    counts = verdicts.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(rs.any_match()).alias("suspicious_rows"),
-        *confusion_aggs(rs.any_match(), is_attack("label")),
+        F.count_if(F.col("pred")).alias("suspicious_rows"),
+        *confusion_aggs(F.col("pred"), F.col("actual")),
     )
     return counts.select("*", *metric_columns())
 
