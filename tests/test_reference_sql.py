@@ -13,8 +13,9 @@ MODULES = [rule_jobs, profile_jobs, session_jobs, graph_jobs, bayes_jobs, mlp_jo
 
 def job(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and getattr(fn, "__module__", None) == m.__name__:
+            return fn
     raise KeyError(name)
 
 
