@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from compare import rows_of_duckdb, rows_of_spark, same_rows
-from flowsentry.plans import bayes_jobs, graph_jobs, mlp_jobs, profile_jobs, rule_jobs, session_jobs
+from flowsentry.plans import bayes_jobs, graph_jobs, mlp_jobs, profile_jobs, rule_jobs, session_jobs, traffic_jobs
 from flowsentry.plans.reference_sql import available, reference_sql
 
-MODULES = [rule_jobs, profile_jobs, session_jobs, graph_jobs, bayes_jobs, mlp_jobs]
+MODULES = [rule_jobs, profile_jobs, session_jobs, graph_jobs, bayes_jobs, mlp_jobs, traffic_jobs]
 
 
 def job(name):
