@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.features import feature_vector
-from flowsentry.functions.labels import attack_class, attack_target, is_attack
+from flowsentry.functions.labels import attack_class, attack_family, attack_target, is_attack
 from flowsentry.operators import bayes as B
 from flowsentry.operators import mlp as M
 from flowsentry.operators import evaluation as C
@@ -17,7 +17,7 @@ from flowsentry.operators.evaluation import confusion_aggs, metric_columns
 from flowsentry.operators.rules import RuleSet
 from flowsentry.operators.split import train_test_split as split_rows
 from flowsentry.session import job_folder
-from flowsentry.sources.tables import NETWORK_LAYERS, TEST_CAPTURE, read_capture, read_table
+from flowsentry.sources.tables import BAYES_COUNTS, NETWORK_LAYERS, TEST_CAPTURE, read_capture, read_table
 
 
 def no_nan(features: str = "features") -> Column:
@@ -129,3 +129,21 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = C.confusion_matrix(long, F.col("pred"), F.col("actual"), ["model"])
     return counts.select("model", "tp", "fp", "tn", "fn", *metric_columns(),
                          F.lit(None).cast("long").alias("score_ms"))
+
+
+def family_recall_by_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector and attack family of the test capture: attacks, attacks
+    caught and recall, for the default rules, the stored Naive Bayes count
+    model and the given network, all scored in one pass over the test rows."""
+    bayes = B.NaiveBayesModel(read_table(spark, data_dir, BAYES_COUNTS))
+    attacks = read_capture(spark, data_dir, TEST_CAPTURE).filter(is_attack("label"))
+    scored = M.score(bayes.predict(with_features(attacks)), _given_network(spark, data_dir))
+    verdicts = scored.select(
+        attack_family("label").alias("family"),
+        RuleSet().any_match().alias("rules"),
+        F.coalesce(F.col("predicted") == F.lit("attack"), F.lit(False)).alias("bayes"),
+        M.is_attack("probability").alias("network"))
+    long = verdicts.unpivot(["family"], ["rules", "bayes", "network"], "detector", "caught")
+    return (long.groupBy("detector", "family")
+            .agg(F.count(F.lit(1)).alias("attacks"), F.count_if(F.col("caught")).alias("detected"))
+            .withColumn("recall", F.col("detected") / F.col("attacks")))
