@@ -7,11 +7,14 @@ the projection) is kept for small networks; it avoids Python workers but its
 generated method grows with the weight count and stops being JIT-compiled,
 so on the 22-12-1 network it measured about ten times slower.
 
-Training is per-row stochastic gradient descent. Each epoch hashes the rows
-into shards of bounded size; every shard runs a seeded, shuffled pass from
-the same starting weights on an executor (``applyInPandas``) and the results
-are averaged weighted by rows (parameter mixing). One shard is plain
-sequential SGD. Only the parameters and per-epoch losses reach the driver.
+Training is per-row stochastic gradient descent. The rows are hashed once
+into shards of bounded size, hash-partitioned by shard and persisted; every
+epoch each shard runs a seeded, freshly shuffled pass from the same starting
+weights on an executor (``applyInPandas``) and the results are averaged
+weighted by rows (parameter mixing). The persisted range partitioning already
+groups the shards, so epochs after the first move no rows. One shard is
+plain sequential SGD. Only the parameters and per-epoch losses reach the
+driver.
 """
 
 from __future__ import annotations
@@ -227,6 +230,7 @@ def log_loss(scored: DataFrame, probability: str = "probability", target: str =
 
 
 _SHARD_SCHEMA = "n long, loss_sum double, params array<double>"
+SHARD = "_shard"
 
 
 def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int, *,
@@ -248,9 +252,11 @@ def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int,
         return pd.DataFrame({"n": [len(pdf)], "loss_sum": [total], "params": [local.flat().tolist()]})
 
     mix = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(order_key))
-    shards = (rows.select(features, target, order_key, mix.alias("_order"),
-                          F.pmod(F.xxhash64(F.lit(seed), F.lit(-epoch - 1), F.col(order_key)), F.lit(n_shards)).alias("_shard"))
-              .groupBy("_shard").applyInPandas(run_shard, _SHARD_SCHEMA))
+    # Rows placed by ``shard_rows`` keep their shard; others are dealt anew.
+    shard = (F.col(SHARD) if SHARD in rows.columns
+             else F.pmod(F.xxhash64(F.lit(seed), F.lit(-epoch - 1), F.col(order_key)), F.lit(n_shards)).alias(SHARD))
+    shards = (rows.select(features, target, order_key, mix.alias("_order"), shard)
+              .groupBy(SHARD).applyInPandas(run_shard, _SHARD_SCHEMA))
     summary = (shards.select("n", "loss_sum", array_to_vector("params").alias("_p"))
                .agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"),
                     vector_to_array(Summarizer.mean(F.col("_p"), F.col("n").cast("double"))).alias("params"))
@@ -265,16 +271,27 @@ def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
     return max(1, math.ceil(n_rows / rows_per_shard))
 
 
+def shard_rows(rows: DataFrame, n_shards: int, seed: int, order_key: str = "conn_id") -> DataFrame:
+    """``rows`` with a fixed seeded shard, range-partitioned by it so that a
+    grouped pass per shard needs no further exchange. Range bounds over the
+    shard ids give each partition its own shard (hashing would pair some and
+    leave others idle); consecutive shards share a partition when there are
+    more shards than shuffle partitions."""
+    parts = max(1, min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    shard = F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), F.col(order_key)), F.lit(n_shards))
+    return rows.withColumn(SHARD, shard).repartitionByRange(parts, SHARD)
+
+
 def fit(rows: DataFrame, sizes: Sequence[int] = (22, 12, 1), activations: Sequence[str] = ("relu", "sigmoid"),
         *, lr: float = 0.02, epochs: int = 5, seed: int = 42, rows_per_shard: int = ROWS_PER_SHARD,
         features: str = "features", target: str = "target", order_key: str = "conn_id",
         initial: Network | None = None) -> tuple[Network, list[tuple[int, float]]]:
     """Train from a seeded start (or ``initial``) for ``epochs`` passes; returns
     the network and (epoch, mean loss) pairs."""
-    data = rows.select(features, target, order_key).persist()
+    picked = rows.select(features, target, order_key)
+    shards = shard_count(picked.count(), rows_per_shard)
+    data = shard_rows(picked, shards, seed, order_key).persist()
     try:
-        n_rows = data.count()
-        shards = shard_count(n_rows, rows_per_shard)
         net = initial.copy() if initial is not None else Network.initial(sizes, activations, seed)
         losses = []
         for epoch in range(1, epochs + 1):

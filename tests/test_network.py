@@ -107,3 +107,21 @@ def _xx(seed, epoch, key):
     from pyspark.sql import functions as F
     spark = SparkSession.getActiveSession()
     return spark.range(1).select(F.xxhash64(F.lit(seed), F.lit(epoch), F.lit(key).cast("long"))).first()[0]
+
+
+def test_epochs_over_sharded_rows_move_no_rows(spark):
+    from pyspark.sql import functions as F
+    rows = [(i, [float(i % 3), float(i % 2)], float(i % 2)) for i in range(40)]
+    df = spark.createDataFrame(rows, "conn_id long, features array<double>, target double")
+    sharded = M.shard_rows(df, 4, 42).persist()
+    try:
+        assert sharded.groupBy("_shard").count().count() == 4
+        mix = F.xxhash64(F.lit(42), F.lit(1), F.col("conn_id"))
+        epoch = (sharded.select("features", "target", "conn_id", mix.alias("_order"), "_shard")
+                 .groupBy("_shard").applyInPandas(lambda p: p[["_shard"]].head(1), "_shard long"))
+        plan = epoch._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan.split("InMemoryRelation")[0]
+        net, loss, n = M.train_epoch(sharded, tiny(), 0.1, 42, 1, n_shards=4)
+        assert n == 40 and math.isfinite(loss)
+    finally:
+        sharded.unpersist()
