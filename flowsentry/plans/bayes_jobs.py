@@ -78,7 +78,9 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 holdout of the labelled training capture: fit on 80, report on 20."""
-    rows = split_rows(labelled(read_capture(spark, data_dir))).cache()
+    # The split is a pure function of the ids, so each side recomputes it
+    # instead of pinning the whole capture in executor storage.
+    rows = split_rows(labelled(read_capture(spark, data_dir)))
     train = rows.filter(F.col("part") == "train")
     test = rows.filter(F.col("part") == "test")
     model = B.NaiveBayesModel(fit(train).cache())

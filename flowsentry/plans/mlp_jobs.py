@@ -95,7 +95,9 @@ def mlp_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlp_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 holdout: per-epoch training loss, then loss and metrics on the 20."""
-    rows = split_rows(read_capture(spark, data_dir).filter(F.col("label").isNotNull())).cache()
+    # The split is a pure function of the ids; training persists only its
+    # feature rows, and the test side recomputes its part.
+    rows = split_rows(read_capture(spark, data_dir).filter(F.col("label").isNotNull()))
     net, losses = _fit(spark, rows.filter(F.col("part") == "train"), "mlp_holdout")
     scored = M.score(with_features(rows.filter(F.col("part") == "test")), net)
     ok = ~F.isnan(F.col("probability"))
