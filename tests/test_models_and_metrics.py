@@ -33,6 +33,20 @@ def test_bayes_scores(spark):
     assert preds == {0: "normal", 1: "attack", 2: "attack"}
 
 
+def test_literal_and_join_scoring_agree(spark, monkeypatch):
+    train = spark.createDataFrame([("tcp", "http", "SF", 1.0, "normal"), ("tcp", "http", "SF", 0.5, "normal"),
+                                   ("udp", "private", "S0", 0.1, "neptune"), ("icmp", "ecr_i", "SF", None, "smurf")],
+                                  NB_SCHEMA)
+    model = B.NaiveBayesModel(B.fit_counts(train, attack_class("label")))
+    test = spark.createDataFrame([(0, "tcp", "http", "SF", 1.0), (1, "udp", "private", "S0", 0.1),
+                                  (2, "udp", "dns", "REJ", float("nan")), (3, None, "http", None, None)],
+                                 "id int, protocol_type string, service string, flag string, same_srv_rate double")
+    literal = {(r.id, r.cls): r.score for r in model.log_scores(test, ["id"]).collect()}
+    monkeypatch.setattr(B, "MAX_LITERAL_VALUES", 0)
+    joined = {(r.id, r.cls): r.score for r in model.log_scores(test, ["id"]).collect()}
+    assert literal == joined and len(literal) == 8
+
+
 def test_bayes_tie_goes_to_normal(spark):
     train = spark.createDataFrame([("tcp", "http", "SF", 1.0, "normal"), ("tcp", "private", "S0", 0.1, "neptune")],
                                   NB_SCHEMA)
