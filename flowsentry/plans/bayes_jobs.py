@@ -86,6 +86,7 @@ def bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     model = B.NaiveBayesModel(fit(train).cache())
     scored = model.predict(test)
     counts = confusion_matrix(scored, F.col("predicted") == F.lit("attack"), is_attack("label"))
-    n_train = train.select(F.count(F.lit(1))).scalar()
+    # Every training row is labelled, so the class sizes sum to the train part.
+    n_train = F.lit(model.total).cast("long")
     return counts.select(n_train.alias("train_rows"), (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("test_rows"),
                          "tp", "fp", "tn", "fn", *metric_columns())
