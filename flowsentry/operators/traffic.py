@@ -1,21 +1,23 @@
-"""Time-window traffic features derived from event times.
+"""Window traffic features derived from event times and arrival order.
 
 A connection record carries counts over the connections of the two seconds
 before it: to the same destination host (``count``) and to the same service
 (``srv_count``), and the shares of those with SYN errors, rejections, the same
-service or other hosts. This module recomputes them from ``ts`` so they can be
-rebuilt for captures whose collector did not fill them, or checked against the
-recorded values.
-
-Every feature is a count or sum over a range frame ``[t - window, t]`` per
-key. A plain ``Window.partitionBy(key)`` would put a hot destination or a
-common service (``http``) in one task, so the frame is split by time instead:
-rows are cut into buckets of ``bucket_seconds``, and the rows of a bucket's
-last ``window`` seconds are also copied into the next bucket as context. The
-window then runs per (key, bucket); every row finds all of its frame inside
-its own bucket, and only the original rows are kept. A task holds one key's
-rows of one bucket, and the extra copies are ``window / bucket_seconds`` of
-the input.
+service or other hosts. It also carries counts over the last 100 connections:
+to the same destination host (``dst_host_count``), to the same service on that
+host (``dst_host_srv_count``) and their shares. This module recomputes them,
+from ``ts`` and from the arrival position, so they can be rebuilt for captures
+whose collector did not fill them, or checked against the recorded values.
+
+Every feature is a count or sum over a range frame ``[x - window, x]`` per
+key, with x the time or the position. A plain ``Window.partitionBy(key)``
+would put a hot destination or a common service (``http``) in one task, so
+the frame is split along x instead: rows are cut into buckets, and the rows
+of a bucket's last ``window`` are also copied into the next bucket as
+context. The window then runs per (key, bucket); every row finds all of its
+frame inside its own bucket, and only the original rows are kept. A task
+holds one key's rows of one bucket, and the extra copies are ``window /
+bucket`` of the input.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ REJECT_FLAGS = ["REJ"]
 
 WINDOW_SECONDS = 2
 BUCKET_SECONDS = 60
+HOST_WINDOW_ROWS = 100
+BUCKET_ROWS = 1 << 20
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -39,24 +43,24 @@ def event_micros(ts: str) -> Column:
     return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, CAST(`{ts}` AS TIMESTAMP_NTZ))")
 
 
-def range_sums(df: DataFrame, keys: list[str], micros: str, measures: dict[str, Column], prefix: str,
-               window_micros: int, bucket_micros: int) -> DataFrame:
+def range_sums(df: DataFrame, keys: list[str], order: str, measures: dict[str, Column], prefix: str,
+               window: int, bucket: int) -> DataFrame:
     """``df`` with ``<prefix>n`` (rows) and ``<prefix><name>`` (sums of each
-    measure) over the rows of the same keys whose time lies in
-    ``[t - window_micros, t]``. Rows with a null key get nulls."""
-    if window_micros > bucket_micros:
+    measure) over the rows of the same keys whose integer ``order`` value
+    lies in ``[x - window, x]``. Rows with a null key get nulls."""
+    if window > bucket:
         raise ValueError("the bucket must be at least as long as the window")
     base = df.withColumns({f"_m_{name}": c.cast("long") for name, c in measures.items()})
-    bucket = F.expr(f"`{micros}` div {int(bucket_micros)}")
-    tail = F.col(micros) - bucket * F.lit(int(bucket_micros)) >= F.lit(int(bucket_micros - window_micros))
+    slot = F.expr(f"`{order}` div {int(bucket)}")
+    tail = F.col(order) - slot * F.lit(int(bucket)) >= F.lit(int(bucket - window))
     # Each row once in its own bucket, and once more as context of the next
     # bucket when it lies in its bucket's last window; one pass over the input.
-    own = F.struct(bucket.alias("_bkt"), F.lit(True).alias("_own"))
-    context = F.struct((bucket + F.lit(1)).alias("_bkt"), F.lit(False).alias("_own"))
+    own = F.struct(slot.alias("_bkt"), F.lit(True).alias("_own"))
+    context = F.struct((slot + F.lit(1)).alias("_bkt"), F.lit(False).alias("_own"))
     placed = F.when(tail, F.array(own, context)).otherwise(F.array(own))
     copies = base.withColumn("_place", F.explode(placed)).select("*", "_place.*").drop("_place")
-    frame = (Window.partitionBy(*keys, "_bkt").orderBy(F.col(micros))
-             .rangeBetween(-int(window_micros), Window.currentRow))
+    frame = (Window.partitionBy(*keys, "_bkt").orderBy(F.col(order))
+             .rangeBetween(-int(window), Window.currentRow))
     keyed = F.lit(True)
     for k in keys:
         keyed = keyed & F.col(k).isNotNull()
@@ -102,3 +106,33 @@ def traffic_features(df: DataFrame, *, id_col: str = "conn_id", ts: str = "ts",
         F.when(F.col(host).isNotNull(),
                F.lit(1.0) - _share("_hs_n", "_s_n")).alias("srv_diff_host_rate"),
     )
+
+
+def host_features(df: DataFrame, position: str, *, id_col: str = "conn_id", host: str = "dst_ip",
+                  service: str = "service", flag: str = "flag", window_rows: int = HOST_WINDOW_ROWS,
+                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """The destination-host features over the last ``window_rows`` connections.
+
+    ``position`` is each connection's 0-based arrival position, unique and
+    without gaps, so the frame of a connection is itself and the
+    ``window_rows - 1`` connections before it. Features are null when the
+    destination host is unknown.
+    """
+    syn = F.coalesce(F.col(flag).isin(SYN_ERROR_FLAGS), F.lit(False))
+    rej = F.coalesce(F.col(flag).isin(REJECT_FLAGS), F.lit(False))
+    rows = df.select(id_col, position, host, service, syn.alias("_syn"), rej.alias("_rej"))
+    errors = {"syn": F.col("_syn"), "rej": F.col("_rej")}
+    w = int(window_rows) - 1
+    rows = range_sums(rows, [host], position, errors, "_h_", w, int(bucket_rows))
+    rows = range_sums(rows, [host, service], position, errors, "_hs_", w, int(bucket_rows))
+    return rows.select(
+        id_col, position, host, service,
+        F.col("_h_n").cast("int").alias("dst_host_count"),
+        F.col("_hs_n").cast("int").alias("dst_host_srv_count"),
+        _share("_hs_n", "_h_n").alias("dst_host_same_srv_rate"),
+        (F.lit(1.0) - _share("_hs_n", "_h_n")).alias("dst_host_diff_srv_rate"),
+        _share("_h_syn", "_h_n").alias("dst_host_serror_rate"),
+        _share("_hs_syn", "_hs_n").alias("dst_host_srv_serror_rate"),
+        _share("_h_rej", "_h_n").alias("dst_host_rerror_rate"),
+        _share("_hs_rej", "_hs_n").alias("dst_host_srv_rerror_rate"),
+    )

@@ -1,11 +1,12 @@
-"""Traffic-window jobs: features recomputed from event times."""
+"""Traffic-window jobs: features recomputed from event times and arrival order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.operators import profile as P
-from flowsentry.operators.traffic import traffic_features
+from flowsentry.operators.keys import with_position
+from flowsentry.operators.traffic import host_features, traffic_features
 from flowsentry.sources.tables import read_capture
 
 
@@ -13,3 +14,12 @@ def traffic_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine two-second traffic features of every training connection,
     recomputed from event times over the capture without re-delivered copies."""
     return traffic_features(P.dedupe(read_capture(spark, data_dir), "conn_id"))
+
+
+def host_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destination-host features of every training connection over the
+    last 100 connections in arrival order (conn_id order, re-delivered copies
+    removed): counts to the same host and to the same service on it, and their
+    service and error shares."""
+    rows = P.dedupe(read_capture(spark, data_dir), "conn_id")
+    return host_features(with_position(rows, "conn_id", "arrival"), "arrival")

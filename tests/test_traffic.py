@@ -62,3 +62,26 @@ def test_bucket_shorter_than_window_is_refused(spark):
     df = spark.createDataFrame(_rows(), "conn_id long, ts timestamp_ntz, dst_ip string, service string, flag string")
     with pytest.raises(ValueError):
         traffic_features(df, bucket_seconds=1)
+
+
+@pytest.mark.parametrize("bucket_rows", [2, 3, 5, 1 << 20])
+def test_host_window_matches_brute_force(spark, bucket_rows):
+    from flowsentry.operators.traffic import host_features
+    hosts = ["a", "a", "b", None, "a", "b", "a", "a", "c", "a", "b", "a"]
+    services = ["http", "ftp", "http", "http", "http", "ftp", "ftp", "http", "http", "http", "http", "ftp"]
+    flags = ["S0", "SF", "REJ", "SF", "S1", "SF", "REJ", "SF", "S0", "SF", "SF", "S2"]
+    rows = [(100 + i, i, hosts[i], services[i], flags[i]) for i in range(len(hosts))]
+    df = spark.createDataFrame(rows, "conn_id long, arrival long, dst_ip string, service string, flag string")
+    got = {r.conn_id: r for r in host_features(df, "arrival", window_rows=3, bucket_rows=bucket_rows).collect()}
+    assert len(got) == len(rows)
+    for cid, pos, h, svc, _ in rows:
+        r = got[cid]
+        if h is None:
+            assert r.dst_host_count is None and r.dst_host_srv_serror_rate is None
+            continue
+        frame = [x for x in rows if pos - 2 <= x[1] <= pos and x[2] == h]
+        same = [x for x in frame if x[3] == svc]
+        assert r.dst_host_count == len(frame) and r.dst_host_srv_count == len(same)
+        assert r.dst_host_same_srv_rate == pytest.approx(len(same) / len(frame))
+        assert r.dst_host_serror_rate == pytest.approx(sum(x[4] in ("S0", "S1", "S2", "S3") for x in frame) / len(frame))
+        assert r.dst_host_srv_rerror_rate == pytest.approx(sum(x[4] == "REJ" for x in same) / len(same))
