@@ -75,10 +75,15 @@ def _share(part: str, whole: str) -> Column:
     return F.try_divide(F.col(part).cast("double"), F.col(whole))
 
 
+def _carried(base: list[str], keep: list[str] | None) -> list[str]:
+    return base + [c for c in (keep or []) if c not in base]
+
+
 def traffic_features(df: DataFrame, *, id_col: str = "conn_id", ts: str = "ts", host: str = "dst_ip",
                      service: str = "service", flag: str = "flag", window_seconds: float = WINDOW_SECONDS,
-                     bucket_seconds: float = BUCKET_SECONDS) -> DataFrame:
-    """The nine two-second traffic features of every connection.
+                     bucket_seconds: float = BUCKET_SECONDS, keep: list[str] | None = None) -> DataFrame:
+    """The nine two-second traffic features of every connection, with the
+    ``keep`` columns carried through.
 
     The frame of a connection at time t is every connection with a time in
     ``[t - window, t]``, itself and any of the same instant included. Host
@@ -88,13 +93,14 @@ def traffic_features(df: DataFrame, *, id_col: str = "conn_id", ts: str = "ts",
     w, b = int(round(window_seconds * 1e6)), int(round(bucket_seconds * 1e6))
     syn = F.coalesce(F.col(flag).isin(SYN_ERROR_FLAGS), F.lit(False))
     rej = F.coalesce(F.col(flag).isin(REJECT_FLAGS), F.lit(False))
-    rows = df.select(id_col, ts, host, service, event_micros(ts).alias("_us"), syn.alias("_syn"), rej.alias("_rej"))
+    carried = _carried([id_col, ts, host, service], keep)
+    rows = df.select(*carried, event_micros(ts).alias("_us"), syn.alias("_syn"), rej.alias("_rej"))
     errors = {"syn": F.col("_syn"), "rej": F.col("_rej")}
     rows = range_sums(rows, [host], "_us", errors, "_h_", w, b)
     rows = range_sums(rows, [service], "_us", errors, "_s_", w, b)
     rows = range_sums(rows, [host, service], "_us", {}, "_hs_", w, b)
     return rows.select(
-        id_col, ts, host, service,
+        *carried,
         F.col("_h_n").cast("int").alias("count"),
         F.col("_s_n").cast("int").alias("srv_count"),
         _share("_h_syn", "_h_n").alias("serror_rate"),
@@ -110,8 +116,9 @@ def traffic_features(df: DataFrame, *, id_col: str = "conn_id", ts: str = "ts",
 
 def host_features(df: DataFrame, position: str, *, id_col: str = "conn_id", host: str = "dst_ip",
                   service: str = "service", flag: str = "flag", window_rows: int = HOST_WINDOW_ROWS,
-                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """The destination-host features over the last ``window_rows`` connections.
+                  bucket_rows: int = BUCKET_ROWS, keep: list[str] | None = None) -> DataFrame:
+    """The destination-host features over the last ``window_rows`` connections,
+    with the ``keep`` columns carried through.
 
     ``position`` is each connection's 0-based arrival position, unique and
     without gaps, so the frame of a connection is itself and the
@@ -120,13 +127,14 @@ def host_features(df: DataFrame, position: str, *, id_col: str = "conn_id", host
     """
     syn = F.coalesce(F.col(flag).isin(SYN_ERROR_FLAGS), F.lit(False))
     rej = F.coalesce(F.col(flag).isin(REJECT_FLAGS), F.lit(False))
-    rows = df.select(id_col, position, host, service, syn.alias("_syn"), rej.alias("_rej"))
+    carried = _carried([id_col, position, host, service], keep)
+    rows = df.select(*carried, syn.alias("_syn"), rej.alias("_rej"))
     errors = {"syn": F.col("_syn"), "rej": F.col("_rej")}
     w = int(window_rows) - 1
     rows = range_sums(rows, [host], position, errors, "_h_", w, int(bucket_rows))
     rows = range_sums(rows, [host, service], position, errors, "_hs_", w, int(bucket_rows))
     return rows.select(
-        id_col, position, host, service,
+        *carried,
         F.col("_h_n").cast("int").alias("dst_host_count"),
         F.col("_hs_n").cast("int").alias("dst_host_srv_count"),
         _share("_hs_n", "_h_n").alias("dst_host_same_srv_rate"),
@@ -136,3 +144,30 @@ def host_features(df: DataFrame, position: str, *, id_col: str = "conn_id", host
         _share("_h_rej", "_h_n").alias("dst_host_rerror_rate"),
         _share("_hs_rej", "_hs_n").alias("dst_host_srv_rerror_rate"),
     )
+
+
+TWO_SECOND_FEATURES = ["count", "srv_count", "serror_rate", "srv_serror_rate", "rerror_rate", "srv_rerror_rate",
+                       "same_srv_rate", "diff_srv_rate", "srv_diff_host_rate"]
+HOST_WINDOW_FEATURES = ["dst_host_count", "dst_host_srv_count", "dst_host_same_srv_rate", "dst_host_diff_srv_rate",
+                        "dst_host_serror_rate", "dst_host_srv_serror_rate", "dst_host_rerror_rate",
+                        "dst_host_srv_rerror_rate"]
+
+
+def feature_drift(df: DataFrame, recorded_prefix: str, features: list[str]) -> DataFrame:
+    """Per feature, how far the recorded values (``<recorded_prefix><name>``)
+    are from the recomputed ones (``<name>``): rows where both are known and
+    finite, both means, and the mean and largest absolute difference. One
+    aggregate over the table; the features become rows afterwards."""
+    aggs = []
+    for i, f in enumerate(features):
+        rec, new = F.col(f"{recorded_prefix}{f}").cast("double"), F.col(f).cast("double")
+        ok = rec.isNotNull() & new.isNotNull() & ~F.isnan(rec) & ~F.isnan(new)
+        diff = F.abs(rec - new)
+        aggs += [F.count_if(ok).alias(f"_n{i}"), F.avg(F.when(ok, rec)).alias(f"_r{i}"),
+                 F.avg(F.when(ok, new)).alias(f"_c{i}"), F.avg(F.when(ok, diff)).alias(f"_a{i}"),
+                 F.max(F.when(ok, diff)).alias(f"_m{i}")]
+    per = [F.struct(F.lit(f).alias("feature"), F.col(f"_n{i}").cast("long").alias("rows"),
+                    F.col(f"_r{i}").alias("recorded_mean"), F.col(f"_c{i}").alias("recomputed_mean"),
+                    F.col(f"_a{i}").alias("mean_abs_diff"), F.col(f"_m{i}").alias("max_abs_diff"))
+           for i, f in enumerate(features)]
+    return df.agg(*aggs).select(F.inline(F.array(*per)))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsentry.operators import profile as P
 from flowsentry.operators.keys import with_position
-from flowsentry.operators.traffic import host_features, traffic_features
+from flowsentry.operators.traffic import (HOST_WINDOW_FEATURES, TWO_SECOND_FEATURES, feature_drift, host_features,
+                                          traffic_features)
 from flowsentry.sources.tables import read_capture
 
 
@@ -23,3 +25,19 @@ def host_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     service and error shares."""
     rows = P.dedupe(read_capture(spark, data_dir), "conn_id")
     return host_features(with_position(rows, "conn_id", "arrival"), "arrival")
+
+
+def traffic_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the training capture's recorded window attributes are from the
+    ones recomputed from event times and arrival order: per feature, rows
+    compared, both means and the mean and largest absolute difference. The
+    recorded values ride along through both window passes, so nothing is
+    joined back."""
+    features = TWO_SECOND_FEATURES + HOST_WINDOW_FEATURES
+    rows = P.dedupe(read_capture(spark, data_dir), "conn_id")
+    rows = rows.select("conn_id", "ts", "dst_ip", "service", "flag",
+                       *[F.col(f).alias(f"recorded_{f}") for f in features])
+    recorded = [f"recorded_{f}" for f in features]
+    hosts = host_features(with_position(rows, "conn_id", "arrival"), "arrival", keep=["ts", "flag", *recorded])
+    both = traffic_features(hosts, keep=["flag", *recorded, *HOST_WINDOW_FEATURES])
+    return feature_drift(both, "recorded_", features)
