@@ -17,7 +17,13 @@ Every quantity is a running sum, max or min, which composes across blocks of
 consecutive order values. So rows are windowed per (key, block), blocks are
 summarised, the block summaries get running prefixes per key, and rows join
 their block's prefix. A key that holds a third of all rows is spread over
-many bounded blocks instead of one task; the row data is shuffled once.
+many bounded blocks instead of one task.
+
+The rows are windowed once, per (key, block), and checkpointed to the shared
+checkpoint folder; everything after reads the checkpoint and only shuffles
+per-block summaries, which are joined back. So the input is scanned and its
+rows shuffled once, and a lost executor costs at most the pass after the
+checkpoint.
 """
 
 from __future__ import annotations
@@ -26,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.operators.keys import DEFAULT_BLOCK_WIDTH, block_of
+from flowsentry.session import checkpoint_root
 
 CRITICAL_RANK = 4
 MAX_STRIKES = 3
@@ -41,6 +48,12 @@ def _before(w: Window) -> Window:
     return w.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint under the shared folder; keeps the partitioning."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def session_trace(df: DataFrame, key: str, order: str, rank: str, *,
                   max_strikes: int = MAX_STRIKES, recovery: int = RECOVERY_ROWS,
                   critical_rank: int = CRITICAL_RANK, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
@@ -72,6 +85,7 @@ def session_trace(df: DataFrame, key: str, order: str, rank: str, *,
         "_e_loc": F.max(F.when(inner_start, F.col("_a_loc") - F.lit(1))).over(_running(wl_ln)),
         "_fa_ln": F.max(F.when(first_alert, F.col("_ln"))).over(_running(wl_ln)),
     })
+    rows = _cut(rows)
 
     # Block summaries and their running prefixes per key.
     blocks = rows.groupBy("_key", "_blk").agg(
@@ -114,13 +128,15 @@ def session_trace(df: DataFrame, key: str, order: str, rank: str, *,
         "_cand", F.when(blocks_here, F.struct(F.col("_step").alias("s"),
                                               (F.col("_k") - F.col("_crit").cast("long")).alias("k"))))
 
-    # Pass 2: the first blocking row, again as a running minimum over blocks.
-    rows = rows.withColumn("_cand_loc", F.min("_cand").over(_running(wl_ln)))
+    # The first blocking row: candidates order by step, so a row's running
+    # minimum inside its block is the block's earliest candidate once the row
+    # has reached it. Blocks before contribute their prefix minimum.
     firsts = rows.groupBy("_key", "_blk").agg(F.min("_cand").alias("_blk_cand"))
     firsts = (firsts.withColumn("_pref_cand", F.min("_blk_cand").over(_before(wb)))
-              .select("_key", "_blk", "_pref_cand"))
+              .select("_key", "_blk", "_blk_cand", "_pref_cand"))
     rows = rows.join(firsts, ["_key", "_blk"])
-    blocked = F.least(F.col("_pref_cand"), F.col("_cand_loc"))
+    reached = F.when(F.col("_blk_cand").getField("s") <= F.col("_step"), F.col("_blk_cand"))
+    blocked = F.least(F.col("_pref_cand"), reached)
     suspicious = F.col("_last_alert").isNotNull() & (F.col("_step") - F.col("_last_alert") < F.lit(recovery))
     return rows.select(
         F.col("_key").alias(key),
