@@ -101,6 +101,24 @@ def test_split_is_exact(spark, prefix_len):
     assert got == want
 
 
+@pytest.mark.parametrize("max_rank_rows", [1, 2, 50])
+def test_split_is_exact_when_blocks_are_refined(spark, max_rank_rows):
+    import hashlib
+    base = list(range(1, 41))
+    order = sorted(base, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+    # Three copies of the id that lands on the cut, so the cut falls among them.
+    n = len(base) + 2
+    at_cut = order[n * 4 // 5 - 2]
+    ids = base + [at_cut, at_cut]
+    df = spark.createDataFrame([(i,) for i in ids], "conn_id long")
+    got = train_test_split(df, prefix_len=1, max_rank_rows=max_rank_rows).collect()
+    full = sorted(ids, key=lambda i: (hashlib.md5(f"42:{i}".encode()).hexdigest(), i))
+    cut = len(ids) * 4 // 5
+    want = sorted([(i, "train") for i in full[:cut]] + [(i, "test") for i in full[cut:]])
+    assert sorted((r.conn_id, r.part) for r in got) == want
+    assert sum(r.part == "train" for r in got) == cut
+
+
 def test_rules_treat_nan_and_null_as_no_match(spark):
     df = spark.createDataFrame([("S0", 60, float("nan")), ("S0", 60, 0.9), ("S0", None, 0.9), ("s0", 60, 0.9)],
                                "flag string, count int, serror_rate double")
