@@ -192,3 +192,18 @@ def host_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("ts").alias("last_ts"))
             .select("src_ip", "connections", "alerts", "attacks",
                     R.severity_name(F.col("rank")).alias("max_severity"), "first_ts", "last_ts"))
+
+
+def alert_timeline(spark: SparkSession, data_dir: str, width: str = "1 hour") -> DataFrame:
+    """Per tumbling window of event time over the training capture:
+    connections, rows that trigger a default rule, attack rows and the
+    highest alert severity. Late rows land in the window of their event time."""
+    rs = R.RuleSet()
+    rows = read_capture(spark, data_dir).select(
+        F.window("ts", width).alias("w"), rs.any_match().alias("_alert"),
+        F.coalesce(is_attack("label"), F.lit(False)).alias("_attack"), rs.max_rank().alias("_rank"))
+    return (rows.groupBy("w")
+            .agg(F.count(F.lit(1)).alias("connections"), F.count_if(F.col("_alert")).alias("alerts"),
+                 F.count_if(F.col("_attack")).alias("attacks"), F.max("_rank").alias("_rank"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "connections",
+                    "alerts", "attacks", R.severity_name(F.col("_rank")).alias("max_severity")))
