@@ -40,14 +40,11 @@ def cut_point(df: DataFrame, id_col: str = "conn_id", seed: int = 42, train_part
     row, or None when the train side is empty. Only bounded prefix counts
     and one row reach the driver."""
     keyed = df.select(split_hash(id_col, seed).alias("_h"), F.col(id_col).alias("_id"))
-    block, width = "", prefix_len
-    counts = [(r[0], r[1]) for r in keyed.groupBy(F.substring("_h", 1, width).alias("_p")).count().collect()]
-    n = sum(c for _, c in counts)
-    cut = n * train_parts // total_parts
+    counts = [(r[0], r[1]) for r in keyed.groupBy(F.substring("_h", 1, prefix_len).alias("_p")).count().collect()]
+    cut = sum(c for _, c in counts) * train_parts // total_parts
     if cut == 0:
         return None
-    rank = cut
-    block, rank, size = _locate(counts, rank)
+    block, rank, size = _locate(counts, cut)
     while size > max_rank_rows and len(block) < HASH_LEN:
         width = min(HASH_LEN, len(block) + prefix_len)
         inside = keyed.filter(F.col("_h").startswith(block))
