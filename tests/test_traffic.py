@@ -85,3 +85,14 @@ def test_host_window_matches_brute_force(spark, bucket_rows):
         assert r.dst_host_same_srv_rate == pytest.approx(len(same) / len(frame))
         assert r.dst_host_serror_rate == pytest.approx(sum(x[4] in ("S0", "S1", "S2", "S3") for x in frame) / len(frame))
         assert r.dst_host_srv_rerror_rate == pytest.approx(sum(x[4] == "REJ" for x in same) / len(same))
+
+
+def test_feature_drift_skips_unknown_values(spark):
+    from flowsentry.operators.traffic import feature_drift
+    rows = [(1.0, 1.0, 3, 3), (0.5, 0.25, 4, 2), (float("nan"), 0.5, None, 1), (0.2, None, 5, 5)]
+    df = spark.createDataFrame(rows, "recorded_rate double, rate double, recorded_n int, n int")
+    got = {r.feature: r for r in feature_drift(df, "recorded_", ["rate", "n"]).collect()}
+    rate, n = got["rate"], got["n"]
+    assert rate.rows == 2 and rate.recorded_mean == pytest.approx(0.75) and rate.recomputed_mean == pytest.approx(0.625)
+    assert rate.mean_abs_diff == pytest.approx(0.125) and rate.max_abs_diff == pytest.approx(0.25)
+    assert n.rows == 3 and n.mean_abs_diff == pytest.approx(2 / 3) and n.max_abs_diff == pytest.approx(2.0)
