@@ -212,8 +212,7 @@ def summary(edges: DataFrame, comps: DataFrame) -> DataFrame:
         F.coalesce(F.avg(F.when(F.col("kind") == "service", F.col("degree"))), F.lit(0.0)).alias("service_avg_degree"),
     )
     n_edges = edges.select(F.count(F.lit(1))).scalar()
-    per_comp = comps.select("component", "size").distinct()
-    n_comps = per_comp.select(F.count(F.lit(1))).scalar()
-    largest = per_comp.select(F.coalesce(F.max("size"), F.lit(0)).cast("long")).scalar()
+    per_comp = comps.select("component", "size").distinct().select(F.struct(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.max("size"), F.lit(0)).cast("long").alias("largest"))).scalar()
     return by_kind.select("nodes", n_edges.alias("edges"), "host_avg_degree", "service_avg_degree",
-                          n_comps.alias("components"), largest.alias("largest_component"))
+                          per_comp.getField("n").alias("components"), per_comp.getField("largest").alias("largest_component"))
