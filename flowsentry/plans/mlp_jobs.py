@@ -13,11 +13,13 @@ from flowsentry.functions.labels import attack_class, attack_family, attack_targ
 from flowsentry.operators import bayes as B
 from flowsentry.operators import mlp as M
 from flowsentry.operators import evaluation as C
+from flowsentry.operators import profile as P
+from flowsentry.operators.keys import join_small
 from flowsentry.operators.evaluation import confusion_aggs, metric_columns
 from flowsentry.operators.rules import RuleSet
 from flowsentry.operators.split import train_test_split as split_rows
 from flowsentry.session import job_folder
-from flowsentry.sources.tables import BAYES_COUNTS, NETWORK_LAYERS, TEST_CAPTURE, read_capture, read_table
+from flowsentry.sources.tables import BAYES_COUNTS, NETWORK_LAYERS, TEST_CAPTURE, TRAIN_CAPTURE, read_capture, read_table
 
 
 def no_nan(features: str = "features") -> Column:
@@ -149,3 +151,27 @@ def family_recall_by_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return (long.groupBy("detector", "family")
             .agg(F.count(F.lit(1)).alias("attacks"), F.count_if(F.col("caught")).alias("detected"))
             .withColumn("recall", F.col("detected") / F.col("attacks")))
+
+
+def unseen_attack_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector, the test capture's attacks split by whether the training
+    capture shows their attack name ('seen') or never does ('unseen'): rows,
+    attacks caught and recall, for the default rules, the stored Naive Bayes
+    model and the given network. This is how well each generalises to attack
+    kinds it never met."""
+    seen = (read_capture(spark, data_dir, TRAIN_CAPTURE).select(P.attack_name("label").alias("_name"))
+            .filter(F.col("_name").isNotNull()).distinct().withColumn("_seen", F.lit(True)))
+    attacks = (read_capture(spark, data_dir, TEST_CAPTURE).filter(is_attack("label"))
+               .withColumn("_name", P.attack_name("label")))
+    attacks = join_small(attacks, seen, ["_name"], "left")
+    bayes = B.NaiveBayesModel(read_table(spark, data_dir, BAYES_COUNTS))
+    scored = M.score(bayes.predict(with_features(attacks)), _given_network(spark, data_dir))
+    verdicts = scored.select(
+        F.when(F.coalesce(F.col("_seen"), F.lit(False)), F.lit("seen")).otherwise(F.lit("unseen")).alias("names"),
+        RuleSet().any_match().alias("rules"),
+        F.coalesce(F.col("predicted") == F.lit("attack"), F.lit(False)).alias("bayes"),
+        M.is_attack("probability").alias("network"))
+    long = verdicts.unpivot(["names"], ["rules", "bayes", "network"], "detector", "caught")
+    return (long.groupBy("detector", "names")
+            .agg(F.count(F.lit(1)).alias("attacks"), F.count_if(F.col("caught")).alias("detected"))
+            .withColumn("recall", F.col("detected") / F.col("attacks")))
