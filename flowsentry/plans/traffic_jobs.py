@@ -9,6 +9,7 @@ from flowsentry.operators import profile as P
 from flowsentry.operators.keys import with_position
 from flowsentry.operators.traffic import (HOST_WINDOW_FEATURES, TWO_SECOND_FEATURES, feature_drift, host_features,
                                           traffic_features)
+from flowsentry.session import checkpoint_root
 from flowsentry.sources.tables import read_capture
 
 
@@ -30,14 +31,22 @@ def host_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the training capture's recorded window attributes are from the
     ones recomputed from event times and arrival order: per feature, rows
-    compared, both means and the mean and largest absolute difference. The
-    recorded values ride along through both window passes, so nothing is
-    joined back."""
+    compared, both means and the mean and largest absolute difference.
+
+    The recorded values ride along through the window passes, so nothing is
+    joined back. The host-window result is checkpointed once; its features
+    are compared there, and the two-second passes after it carry only their
+    own recorded values."""
     features = TWO_SECOND_FEATURES + HOST_WINDOW_FEATURES
     rows = P.dedupe(read_capture(spark, data_dir), "conn_id")
     rows = rows.select("conn_id", "ts", "dst_ip", "service", "flag",
                        *[F.col(f).alias(f"recorded_{f}") for f in features])
-    recorded = [f"recorded_{f}" for f in features]
-    hosts = host_features(with_position(rows, "conn_id", "arrival"), "arrival", keep=["ts", "flag", *recorded])
-    both = traffic_features(hosts, keep=["flag", *recorded, *HOST_WINDOW_FEATURES])
-    return feature_drift(both, "recorded_", features)
+    recorded_two = [f"recorded_{f}" for f in TWO_SECOND_FEATURES]
+    recorded_host = [f"recorded_{f}" for f in HOST_WINDOW_FEATURES]
+    checkpoint_root(spark)
+    hosts = host_features(with_position(rows, "conn_id", "arrival"), "arrival",
+                          keep=["ts", "flag", *recorded_two, *recorded_host]).checkpoint()
+    host_drift = feature_drift(hosts, "recorded_", HOST_WINDOW_FEATURES)
+    two = traffic_features(hosts.select("conn_id", "ts", "dst_ip", "service", "flag", *recorded_two),
+                           keep=["flag", *recorded_two])
+    return feature_drift(two, "recorded_", TWO_SECOND_FEATURES).unionByName(host_drift)
