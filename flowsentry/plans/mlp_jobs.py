@@ -135,24 +135,31 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lit(None).cast("long").alias("score_ms"))
 
 
-def family_recall_by_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per detector and attack family of the test capture: attacks, attacks
+def _recall_by(spark: SparkSession, data_dir: str, attacks: DataFrame, group: Column, name: str) -> DataFrame:
+    """Per detector and value of ``group`` over attack rows: attacks, attacks
     caught and recall, for the default rules, the stored Naive Bayes count
-    model and the given network, all scored in one pass over the test rows."""
+    model and the given network, all scored in one pass."""
     bayes = B.NaiveBayesModel(read_table(spark, data_dir, BAYES_COUNTS))
-    attacks = read_capture(spark, data_dir, TEST_CAPTURE).filter(is_attack("label"))
     scored = M.score(bayes.predict(with_features(attacks)), _given_network(spark, data_dir))
     verdicts = scored.select(
-        attack_family("label").alias("family"),
+        group.alias(name),
         RuleSet().any_match().alias("rules"),
         F.coalesce(F.col("predicted") == F.lit("attack"), F.lit(False)).alias("bayes"),
         M.is_attack("probability").alias("network"))
-    long = verdicts.unpivot(["family"], ["rules", "bayes", "network"], "detector", "caught")
-    return (long.groupBy("detector", "family")
+    long = verdicts.unpivot([name], ["rules", "bayes", "network"], "detector", "caught")
+    return (long.groupBy("detector", name)
             .agg(F.count(F.lit(1)).alias("attacks"), F.count_if(F.col("caught")).alias("detected"))
             .withColumn("recall", F.col("detected") / F.col("attacks")))
 
 
+def family_recall_by_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per detector and attack family of the test capture: attacks, attacks
+    caught and recall, for the default rules, the stored Naive Bayes count
+    model and the given network, all scored in one pass over the test rows."""
+    attacks = read_capture(spark, data_dir, TEST_CAPTURE).filter(is_attack("label"))
+    return _recall_by(spark, data_dir, attacks, attack_family("label"), "family")
+
+
 def unseen_attack_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per detector, the test capture's attacks split by whether the training
     capture shows their attack name ('seen') or never does ('unseen'): rows,
@@ -164,14 +171,5 @@ def unseen_attack_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     attacks = (read_capture(spark, data_dir, TEST_CAPTURE).filter(is_attack("label"))
                .withColumn("_name", P.attack_name("label")))
     attacks = join_small(attacks, seen, ["_name"], "left")
-    bayes = B.NaiveBayesModel(read_table(spark, data_dir, BAYES_COUNTS))
-    scored = M.score(bayes.predict(with_features(attacks)), _given_network(spark, data_dir))
-    verdicts = scored.select(
-        F.when(F.coalesce(F.col("_seen"), F.lit(False)), F.lit("seen")).otherwise(F.lit("unseen")).alias("names"),
-        RuleSet().any_match().alias("rules"),
-        F.coalesce(F.col("predicted") == F.lit("attack"), F.lit(False)).alias("bayes"),
-        M.is_attack("probability").alias("network"))
-    long = verdicts.unpivot(["names"], ["rules", "bayes", "network"], "detector", "caught")
-    return (long.groupBy("detector", "names")
-            .agg(F.count(F.lit(1)).alias("attacks"), F.count_if(F.col("caught")).alias("detected"))
-            .withColumn("recall", F.col("detected") / F.col("attacks")))
+    names = F.when(F.coalesce(F.col("_seen"), F.lit(False)), F.lit("seen")).otherwise(F.lit("unseen"))
+    return _recall_by(spark, data_dir, attacks, names, "names")
