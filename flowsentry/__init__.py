@@ -10,7 +10,8 @@ Layout:
 - ``sources``    readers for parquet captures and raw headerless text lines
 - ``functions``  column expressions: labels, attack families, features, keys
 - ``operators``  DataFrame -> DataFrame building blocks (rules, profile,
-                 sessions, graph, Naive Bayes, network, evaluation)
+                 sessions, graph, Naive Bayes, network, evaluation, window
+                 traffic features) and pyspark.ml estimators for the learners
 - ``plans``      jobs that read capture tables from a folder and return results
 - ``streaming``  Structured Streaming versions of ingest, alerts, sessions and
                  running aggregates
