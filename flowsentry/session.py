@@ -72,9 +72,18 @@ class Scratch:
         self.spark = spark
         self.root = job_folder(spark, job)
         self.n = 0
+        self.paths: dict[int, tuple] = {}
 
     def materialize(self, df):
         self.n += 1
         path = os.path.join(self.root, f"step-{self.n:05d}")
         df.write.mode("error").parquet(path)
-        return self.spark.read.parquet(path)
+        made = self.spark.read.parquet(path)
+        self.paths[id(made)] = made, path
+        return made
+
+    def drop(self, *tables) -> None:
+        """Delete steps of this run that nothing reads any more."""
+        for table in tables:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(table))[1])
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
