@@ -78,6 +78,8 @@ class Scratch:
         self.n += 1
         path = os.path.join(self.root, f"step-{self.n:05d}")
         df.write.mode("error").parquet(path)
+        # Spark deletes the shuffle files of a plan once the JVM has collected it
+        self.spark._jvm.System.gc()
         made = self.spark.read.parquet(path)
         self.paths[id(made)] = made, path
         return made
