@@ -15,144 +15,217 @@ and only lines that it doesn't settle are compared with all others.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.llm.textmap import WORD_BYTES, map_texts, row_key, without_spans
+from flowsentry.llm.textmap import WORD_BYTES, chunks, map_texts, per_worker, row_key, without_spans
 from flowsentry.session import Scratch
 
 WORDS, SIMILARITY = 5, 0.8
-#: Token counts are kept in this many classes; lines share one order of tokens, so results don't depend on it.
-CLASSES = 1 << 16
+#: Token counts are kept for this many groups of tokens; all lines use them alike, so they steer the cost only.
+GROUPS = 1 << 16
+CHUNK_BYTES = 1 << 20
 LINE_BYTES = bytes(10 if b == 10 else c for b, c in enumerate(WORD_BYTES))
+#: Odd multipliers of polynomial hashes.
+BYTE_STEP, WORD_STEP, OTHER_STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F
 KEY = ["__id", "__hash"]
-LINE = "array<struct<line:binary,start:int,end:int,size:int,tokens:array<bigint>>>"
 
 
-def token_sets(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """(line number, token) of all tokens of the lines, repeats included."""
-    import xxhash
+def mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return values ^ (values >> np.uint64(29))
+
+
+def powers(step: int, n: int) -> np.ndarray:
+    """step ** 0 .. n - 1, modulo 2 ** 64."""
+    made = np.full(n, step, np.uint64)
+    made[:1] = 1
+    return np.multiply.accumulate(made)
+
+
+class Lines(NamedTuple):
+    """The lines with words of some texts: their text's number, bytes (with the newline), words, and hashes of all words."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    words: np.ndarray
+
+
+def read_lines(texts: Sequence[bytes]) -> Lines:
+    """Find and hash all words at once: a word's hash is a difference of running sums over the bytes."""
+    data = np.frombuffer(b"\n".join([*texts, b""]).translate(LINE_BYTES), np.uint8)
+    size = max(len(data), CHUNK_BYTES * 2)
+    step, back = per_worker(f"powers:{size}", lambda: (powers(BYTE_STEP, size), powers(pow(BYTE_STEP, -1, 1 << 64), size)))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * step[:len(data)], dtype=np.uint64)))
+    letter = np.concatenate(([False], data > 32, [False]))
+    edges = np.flatnonzero(letter[1:] != letter[:-1])
+    begin, end = edges[::2], edges[1::2]
+    words = mixed((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64))
+    newlines = np.flatnonzero(data == 10)
+    line = np.searchsorted(newlines, begin)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    line = line[first]
+    offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    starts = np.concatenate(([0], newlines + 1))[line]
+    text = np.searchsorted(offsets, starts, side="right") - 1
+    ends = np.minimum(newlines[line] + 1, offsets[text + 1] - 1)
+    return Lines(text, starts - offsets[text], ends - offsets[text], first, np.diff(first, append=len(words)), words)
+
+
+def tokens_of(lines: Lines, rarity: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """(line number, token) of all tokens. With `rarity`, each line's distinct tokens, the rarest first."""
+    line = np.repeat(np.arange(len(lines.first)), lines.count)
+    left = lines.first[line] + lines.count[line] - np.arange(len(line))  # words from here to the line's end
+    token = np.zeros(len(line), np.uint64)
+    for k in range(WORDS):
+        here = np.flatnonzero(left > k)
+        token[here] = token[here] * np.uint64(WORD_STEP) + lines.words[here + k]
+    whole = left >= WORDS
+    whole[lines.first] = True
+    line, token = line[whole], mixed(token[whole])
+    if rarity is None:
+        return line, token
+    # a token's number begins with how common it is, so that numbers order tokens by rarity
+    token = (rarity[token >> np.uint64(48)] << np.uint64(55) | token >> np.uint64(9)).view(np.int64)
+    order = np.lexsort((token, line))
+    line, token = line[order], token[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
+    return line[new], token[new]
+
+
+def listed(counts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.ListArray:
+    """Lists of structs, `counts` rows in each."""
+    rows = pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], names=list(columns))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), rows)
+
+
+def line_places(lines: Lines, texts: Sequence[bytes]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Lines per text, and each line's identity (two hashes of its words) and place."""
+    place = np.arange(len(lines.words)) - np.repeat(lines.first, lines.count)
+    made = {}
+    for name, step in (("line", WORD_STEP), ("check", OTHER_STEP)):
+        terms = lines.words * powers(step, int(lines.count.max(initial=0)) + 1)[place]
+        sums = np.add.reduceat(terms, lines.first) if len(terms) else terms
+        made[name] = mixed(sums + lines.count.astype(np.uint64)).view(np.int64)
+    made |= {"start": lines.start.astype(np.int32), "end": lines.end.astype(np.int32)}
+    return np.bincount(lines.text, minlength=len(texts)), made
+
+
+def rarity_of_tokens(docs: DataFrame, text: str) -> np.ndarray:
+    """The logarithm of how often each group of tokens occurs in all documents; a table of fixed size."""
 
-    sizes = np.array([len(w) for w in words], np.int64)
-    flat = np.fromiter((xxhash.xxh3_64_intdigest(w) for ws in words for w in ws), np.uint64, int(sizes.sum()))
-    line, starts = np.repeat(np.arange(len(words)), sizes), np.cumsum(sizes) - sizes
-    place = np.arange(len(flat)) - starts[line]
-    token = np.zeros(len(flat), np.uint64)
-    for k in range(WORDS):  # places beyond a short line's end add nothing
-        inside = place + k < sizes[line]
-        token[inside] = (token[inside] ^ flat[np.flatnonzero(inside) + k]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k + 1)
-        token ^= token >> np.uint64(31)
-    whole = (place + WORDS <= sizes[line]) | (place == 0)
-    return line[whole], token[whole]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(GROUPS, np.int64)
+        for batch in batches:
+            for part in chunks(batch, "text", CHUNK_BYTES):
+                texts = [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
+                total += np.bincount((tokens_of(read_lines(texts), None)[1] >> np.uint64(48)).astype(np.int64), minlength=GROUPS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["part", "n"])
 
+    counted = docs.select(F.col(text).alias("text")).mapInArrow(count, "part bigint, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
+    total = np.ones(GROUPS)
+    for r in counted.collect():
+        total[r.part] += r.n
+    return (4 * np.log2(total)).astype(np.uint64)
 
-def lines_of(text: bytes) -> list[tuple[int, int, list[bytes]]]:
-    """Start, end (with the newline) and words of each line that has words."""
-    found, at = [], 0
-    for line in text.translate(LINE_BYTES).split(b"\n"):
-        end = at + len(line) + 1
-        if words := line.split():
-            found.append((at, min(end, len(text)), words))
-        at = end
-    return found
 
+def with_rarest_tokens(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """Every line with words: identity, place, number of distinct tokens and the first of them."""
 
-def token_classes(docs: DataFrame, text: str) -> np.ndarray:
-    """How many tokens of all documents fall in each class: the measure of rarity, of fixed size."""
+    def work(texts: list[bytes]) -> list[pa.Array]:
+        lines = read_lines(texts)
+        counts, made = line_places(lines, texts)
+        line, token = tokens_of(lines, rarity)
+        size = np.bincount(line, minlength=len(lines.first))
+        begin = np.cumsum(size) - size
+        taken = size - -(-4 * size // 5) + 1  # lines that match share a token among these
+        chosen = np.arange(len(line)) - begin[line] < taken[line]
+        tokens = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(taken))), pa.int32()), pa.array(token[chosen]))
+        return [listed(counts, **made, size=size.astype(np.int32), tokens=tokens)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            for part in range(0, batch.num_rows, 500):
-                texts = batch.column(0).slice(part, 500).cast(pa.binary()).to_pylist()
-                tokens = token_sets([words for t in texts for *_, words in lines_of(t or b"")])[1]
-                total += np.bincount((tokens >> np.uint64(48)).astype(np.int64), minlength=CLASSES)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["class", "n"])
-
-    counts = docs.select(F.col(f"`{text}`").cast("string")).mapInArrow(count, "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n")).collect()
-    total = np.zeros(CLASSES, np.int64)
-    for r in counts:
-        total[r["class"]] = r["n"]
-    return total
-
-
-def describe_lines(docs: DataFrame, text: str, rarity: np.ndarray | None, whole: bool = False, also: Sequence[str] = ()) -> DataFrame:
-    """One row per line with words: identity, place, token count, and its rarest tokens (or all, or none)."""
-
-    def work(texts: list[bytes], asked: Sequence = ()) -> list[list]:
-        import xxhash
-
-        found = [lines_of(t) for t in texts]
-        if asked:
-            found = [[x for x in lines if x[0] in set(starts)] for lines, starts in zip(found, asked, strict=True)]
-        made = [[{"line": xxhash.xxh3_128_digest(b" ".join(w)), "start": a, "end": b, "size": 0, "tokens": None} for a, b, w in lines] for lines in found]
-        if rarity is not None or whole:
-            line, token = token_sets([w for lines in found for *_, w in lines])
-            common = rarity[(token >> np.uint64(48)).astype(np.int64)] if rarity is not None else line
-            order = np.lexsort((token, common, line))
-            line, token = line[order], token[order]
-            new = np.concatenate(([True], (line[1:] != line[:-1]) | (token[1:] != token[:-1])))[:len(line)]
-            line, token = line[new], token[new].view(np.int64)
-            rows = [r for lines in made for r in lines]
-            ends = np.searchsorted(line, np.arange(len(rows)), side="right").tolist()
-            begin = 0
-            for row, end in zip(rows, ends, strict=True):
-                row["size"] = size = end - begin
-                # lines of this size that match share a token among these
-                row["tokens"] = token[begin:end if whole else begin + size - -(-size * 4 // 5) + 1]
-                begin = end
-        return [made]
-
-    assert SIMILARITY == 0.8
-    return map_texts(docs, text, KEY, "made", f"lines {LINE}", work, chunk_bytes=2 << 20, also=also).select(*KEY, F.inline("made.lines"))
+    kind = "lines array<struct<line:bigint,check:bigint,start:int,end:int,size:int,tokens:array<bigint>>>"
+    return map_texts(docs, "text", KEY, "made", kind, work, CHUNK_BYTES).select(*KEY, F.inline("made.lines"))
+
+
+def line_identities(docs: DataFrame) -> DataFrame:
+    """Every line with words: identity and place."""
+
+    def work(texts: list[bytes]) -> list[pa.Array]:
+        counts, made = line_places(read_lines(texts), texts)
+        return [listed(counts, **made)]
+
+    kind = "lines array<struct<line:bigint,check:bigint,start:int,end:int>>"
+    return map_texts(docs, "text", KEY, "made", kind, work, CHUNK_BYTES).select(*KEY, F.inline("made.lines"))
+
+
+def token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
+    """All tokens of the lines that column `asked` (start, number) names."""
+
+    def work(texts: list[bytes], asked: list) -> list[pa.Array]:
+        lines = read_lines(texts)
+        wanted = {(i, r["start"]): r["number"] for i, rows in enumerate(asked) for r in rows}
+        numbers = [wanted.get(x) for x in zip(lines.text.tolist(), lines.start.tolist(), strict=True)]
+        chosen = np.array([n is not None for n in numbers], bool)
+        line, token = tokens_of(lines, rarity)
+        tokens = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.bincount(line[chosen[line]], minlength=len(chosen))[chosen]))), pa.int32()),
+                                          pa.array(token[chosen[line]]))
+        return [listed(np.bincount(lines.text[chosen], minlength=len(texts)), number=pa.array([n for n in numbers if n is not None], pa.int64()), tokens=tokens)]
+
+    kind = "lines array<struct<number:bigint,tokens:array<bigint>>>"
+    return map_texts(docs, "text", KEY, "made", kind, work, CHUNK_BYTES, also=["asked"]).select(F.inline("made.lines"))
 
 
 def may_match(a: str, b: str) -> Column:
-    """Whether two lines that share a token at these places can reach the similarity: by size, and by what follows the token."""
-    size = lambda x: F.col(f"{x}.size")
-    left = lambda x: size(x) - F.col(f"{x}.place")
-    return (5 * F.least(size(a), size(b)) >= 4 * F.greatest(size(a), size(b))) & \
-        (9 * (F.least(left(a), left(b)) + F.least(F.col(f"{a}.place"), F.col(f"{b}.place"))) >= 4 * (size(a) + size(b)))
+    """Whether two lines that share a token at these places can reach the similarity: by size, and by what lies on both sides."""
+    size, place = (lambda x: F.col(f"{x}.size")), (lambda x: F.col(f"{x}.place"))
+    most = F.least(size(a) - place(a), size(b) - place(b)) + F.least(place(a), place(b))
+    return (5 * F.least(size(a), size(b)) >= 4 * F.greatest(size(a), size(b))) & (9 * most >= 4 * (size(a) + size(b)))
 
 
 def matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The later lines of pairs (line, earlier) that truly reach the similarity."""
-    both = pairs.distinct().join(sets.toDF("earlier", "others"), "earlier").join(sets, "line")
+    """The later lines of pairs (number, earlier) that truly reach the similarity."""
+    both = pairs.distinct().join(sets.toDF("earlier", "others"), "earlier").join(sets, "number")
     shared = F.size(F.array_intersect("tokens", "others"))
-    return both.where(9 * shared >= 4 * (F.size("tokens") + F.size("others"))).select("line").distinct()
+    return both.where(9 * shared >= 4 * (F.size("tokens") + F.size("others"))).select("number").distinct()
 
 
 def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Byte spans (__id, __hash, start, end) of the lines to remove."""
     scratch = Scratch(docs.sparkSession, "lines")
     keyed = docs.select(*row_key(doc_id, text), F.col(f"`{text}`").cast("string").alias("text"))
-    order = F.struct(*KEY, "start")
-    rarity = token_classes(docs, text)
-    firsts = describe_lines(keyed, "text", rarity).groupBy("line").agg(F.min_by(F.struct("size", "tokens"), order).alias("own"), F.min(order).alias("at"))
-    firsts = scratch.materialize(firsts)
-
-    places = firsts.select(F.posexplode("own.tokens").alias("place", "token"), "line", "at", F.col("own.size").alias("size"))
-    line = F.struct("at", "line", "size", "place")
-    groups = places.groupBy("token").agg(F.min(line).alias("lead"), F.count("*").alias("n")).where("n > 1").select("token", "lead")
-    shared = scratch.materialize(places.join(groups, "token").select("token", line.alias("own"), "lead"))
-    asked = shared.select("own.at.*").distinct().groupBy(*KEY).agg(F.collect_list("start").alias("asked"))
-    texts = keyed.dropDuplicates(KEY).toDF("id", "hash", "text").join(asked, F.col("id").eqNullSafe(F.col("__id")) & (F.col("hash") == F.col("__hash")))
-    sets = scratch.materialize(describe_lines(texts, "text", None, whole=True, also=["asked"]).select("line", "tokens").dropDuplicates(["line"]))
-
-    early = shared.where((F.col("own.line") != F.col("lead.line")) & may_match("own", "lead"))
-    settled = scratch.materialize(matching(early.select("own.line", F.col("lead.line").alias("earlier")), sets))
-    open_ = shared.select("token", "own", F.col("own.line").alias("line")).join(settled, "line", "left_anti").select("token", "own")
-    pairs = open_.join(shared.select("token", F.col("own").alias("other")), "token").where((F.col("other.at") < F.col("own.at")) & may_match("own", "other"))
-    late = matching(pairs.select("own.line", F.col("other.line").alias("earlier")), sets)
-    gone = scratch.materialize(settled.unionByName(late)).withColumn("gone", F.lit(True))
-
-    rows = describe_lines(keyed.dropDuplicates(KEY), "text", None).select(*KEY, "start", "end", "line")
-    rows = rows.join(firsts.select("line", "at").join(gone, "line", "left"), "line")
-    return rows.where(F.col("gone").isNotNull() | (F.col("at") != order)).select(*KEY, "start", "end")
+    rarity, at = rarity_of_tokens(keyed, "text"), F.struct(*KEY, "start")
+    firsts = with_rarest_tokens(keyed, rarity).groupBy("line", "check").agg(F.min(F.struct(*KEY, "start", "size", "tokens")).alias("at"))
+    firsts = scratch.materialize(firsts.select(F.monotonically_increasing_id().alias("number"), "line", "check", "at.*"))
+
+    places = firsts.select("number", "size", F.posexplode("tokens").alias("place", "token"))
+    again = places.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    shared = scratch.materialize(places.join(again, "token", "left_semi"))
+    found = scratch.materialize(firsts.select("number", *KEY, "start").join(shared.select("number").distinct(), "number"))
+    asked = found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "number")).alias("asked"))
+    texts = keyed.toDF("id", "hash", "text").join(asked, F.col("id").eqNullSafe(F.col("__id")) & (F.col("hash") == F.col("__hash")))
+    sets = scratch.materialize(token_sets(texts, rarity).dropDuplicates(["number"]))
+
+    row = F.struct(at.alias("at"), "number", "size", "place")
+    placed = scratch.materialize(shared.join(found, "number").select("token", row.alias("own")))
+    early = placed.join(placed.groupBy("token").agg(F.min("own").alias("lead")), "token").where((F.col("own.number") != F.col("lead.number")) & may_match("own", "lead"))
+    settled = scratch.materialize(matching(early.select("own.number", F.col("lead.number").alias("earlier")), sets))
+    rest = placed.withColumn("number", F.col("own.number")).join(settled, "number", "left_anti").drop("number")
+    pairs = rest.join(placed.toDF("token", "other"), "token").where((F.col("other.at") < F.col("own.at")) & may_match("own", "other"))
+    late = matching(pairs.select("own.number", F.col("other.number").alias("earlier")), sets)
+    gone = scratch.materialize(settled.unionByName(late).withColumn("gone", F.lit(True)))
+
+    known = firsts.select("number", "line", "check", at.alias("first")).join(gone, "number", "left")
+    rows = line_identities(keyed).join(known, ["line", "check"])
+    return rows.where(F.col("gone").isNotNull() | (F.col("first") != at)).select(*KEY, "start", "end")
 
 
 def remove_repeated_lines(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text: str = "text", name: str = "cut") -> DataFrame:

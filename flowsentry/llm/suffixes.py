@@ -8,13 +8,16 @@ array, which is merge-scanned against the arrays before it: suffixes that agree
 over CORE bytes mark possible matches. Arrays of equal size then merge into one
 of twice the size, so a corpus of n batches has at most log n arrays.
 
-Suffixes with a match are checked over the full LENGTH: first whole stretches
-around a sampled place, then, where stretches differ, each string in them.
+Suffixes with a match are checked over the full LENGTH. All strings around a
+sampled place are judged together: if the stretch they cover occurs again, all
+of them do; if no other place has the part they share, none does. Only between
+the two are they split, into groups of GROUP strings and then single strings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +30,8 @@ from flowsentry.session import Scratch
 LENGTH = 400
 CORE = LENGTH // 2
 BATCHES = 4
-PLACES = "array<struct<head:bigint,core:bigint,stretch:bigint,first:int,last:int>>"
+GROUP = 16
+PLACES = "array<struct<head:bigint,core:bigint,stretch:bigint,place:int,first:int,last:int>>"
 
 
 def sampled_places(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,7 +59,7 @@ def sample_suffixes(texts: list[bytes]) -> list[pa.Array]:
     import xxhash
 
     digest = xxhash.xxh3_64_intdigest
-    counts, heads, cores, stretches, firsts, lasts = [0], [], [], [], [], []
+    counts, heads, cores, stretches, spots, firsts, lasts = [0], [], [], [], [], [], []
     for t in texts:
         place, first, last = sampled_places(t)
         counts.append(len(place))
@@ -63,13 +67,15 @@ def sample_suffixes(texts: list[bytes]) -> list[pa.Array]:
             heads.append(t[p:p + 8])
             cores.append(digest(t[p:p + CORE]))
             stretches.append(digest(t[a:b + LENGTH]))
+        spots.append(place)
         firsts.append(first)
         lasts.append(last)
     signed = lambda hashes: np.array(hashes, np.uint64).view(np.int64)
     # signed order of the flipped number is byte order
     head = (np.frombuffer(b"".join(heads), ">u8").astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
     rows = pa.StructArray.from_arrays([pa.array(head), pa.array(signed(cores)), pa.array(signed(stretches)), *(
-        pa.array(np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int32)) for x in (firsts, lasts))], names=["head", "core", "stretch", "first", "last"])
+        pa.array(np.concatenate([np.zeros(0, np.int64), *x]).astype(np.int32)) for x in (spots, firsts, lasts))],
+        names=["head", "core", "stretch", "place", "first", "last"])
     return [pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), rows)]
 
 
@@ -105,57 +111,58 @@ class SuffixArrays:
         return none
 
 
-def string_hashes(texts: list[bytes], asked: list) -> list[pa.Array]:
-    """Hashes of all LENGTH-byte strings in the stretches asked for."""
+def split_stretches(group: int, texts: list[bytes], asked: list) -> list[list]:
+    """The asked stretches in groups of strings, cut at fixed distances from their place: hash of the shared part, and of all."""
     import xxhash
 
-    digest = xxhash.xxh3_64_intdigest
-    counts, starts, hashes, cores, copies, stretches = [0], [], [], [], [], []
+    made = []
     for t, rows in zip(texts, asked, strict=True):
-        n = len(starts)
+        parts = []
         for r in rows:
-            span = range(r["first"], r["last"] + 1)
-            starts.extend(span)
-            hashes.extend([digest(t[a:a + LENGTH]) for a in span])
-            cores.extend([r["core"]] * len(span))
-            copies.extend([r["copies"]] * len(span))
-        counts.append(counts[-1] + len(starts) - n)
-    rows = pa.StructArray.from_arrays([pa.array(cores, pa.int64()), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(copies, pa.int64()),
-                                       pa.array(starts, pa.int32())], names=["core", "string", "copies", "start"])
-    return [pa.ListArray.from_arrays(pa.array(counts, pa.int32()), rows)]
+            p, a = r["place"], r["first"]
+            while a <= r["last"]:
+                near = (p - a) // group * group  # the group's least distance to the place
+                b = min(p - near, r["last"])
+                core = xxhash.xxh3_64_intdigest(t[p - near:p - near - group + 1 + LENGTH], near)
+                stretch = xxhash.xxh3_64_intdigest(t[a:b + LENGTH], (p - a) << 16 | p - b)
+                parts.append({"core": core - (core >> 63 << 64), "stretch": stretch - (stretch >> 63 << 64), "place": p, "first": a, "last": b, "copies": r["copies"]})
+                a = b + 1
+        made.append(parts)
+    return [made]
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = BATCHES) -> DataFrame:
     """Byte spans (__id, __hash, start, end) that cover every string of LENGTH bytes that starts at more than one place."""
     scratch = Scratch(docs.sparkSession, "suffixes")
-    key = ["__id", "__hash"]
-    # each row counts, also one that repeats another row
-    keyed = docs.select(*row_key(doc_id, text), F.col(f"`{text}`").alias("text"))
+    key, place = ["__id", "__hash"], ["place", "first", "last"]
+    keyed = docs.select(*row_key(doc_id, text), F.col(f"`{text}`").cast("string").alias("text"))
     sampled = map_texts(keyed, "text", key, "made", f"places {PLACES}", sample_suffixes).select(*key, F.inline("made.places"))
     sampled = scratch.materialize(sampled.withColumn("batch", F.pmod("__hash", F.lit(batches))))
 
     family = SuffixArrays(scratch)
     for batch in range(batches):
         family.add(sampled.where(F.col("batch") == batch))
-    matched = scratch.materialize(sampled.drop("batch").join(family.matches[0], ["head", "core"], "left_semi"))
+    rows = scratch.materialize(sampled.drop("batch").join(family.matches[0], ["head", "core"], "left_semi").drop("head").withColumn("copies", F.lit(1).cast("bigint")))
     scratch.drop(sampled, *(a for _, a in family.arrays))
 
-    stretches = matched.groupBy("core", "stretch").agg(F.count("*").alias("copies"), F.min(F.struct(*key, "first", "last")).alias("one"))
-    stretches = scratch.materialize(stretches)
-    whole = stretches.where("copies > 1").select("core", "stretch")
-    spans = matched.join(whole, ["core", "stretch"], "left_semi").select(*key, F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
-
-    # places whose surroundings differ: compare string by string, one text for each stretch
-    mixed = stretches.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    asked = stretches.join(mixed, "core", "left_semi").select("one.*", "core", "copies")
-    asked = asked.groupBy(*key).agg(F.collect_list(F.struct("first", "last", "core", "copies")).alias("asked"))
-    texts = keyed.toDF("id", "hash", "text").join(asked, F.col("id").eqNullSafe(F.col("__id")) & (F.col("hash") == F.col("__hash")))
-    strings = map_texts(texts.dropDuplicates(key), "text", key, "made", "strings array<struct<core:bigint,string:bigint,copies:bigint,start:int>>",
-                        string_hashes, also=["asked"]).select(*key, F.inline("made.strings"))
-    strings = scratch.materialize(strings)
-    again = strings.groupBy("core", "string").agg(F.sum("copies").alias("n")).where("n > 1").select("core", "string")
-    single = strings.where("copies = 1").join(again, ["core", "string"], "left_semi")
-    return spans.unionByName(single.select(*key, "start", (F.col("start") + LENGTH).alias("end")))
+    spans, texts = None, None
+    for group in (GROUP, 1, 0):
+        kinds = scratch.materialize(rows.groupBy("core", "stretch").agg(F.sum("copies").alias("copies"), F.min(F.struct(*key, *place)).alias("one")))
+        whole = rows.where("copies = 1").join(kinds.where("copies > 1"), ["core", "stretch"], "left_semi")
+        found = whole.select(*key, F.col("first").alias("start"), (F.col("last") + LENGTH).alias("end"))
+        spans = found if spans is None else spans.unionByName(found)
+        if not group:
+            return spans
+        # one text for each kind of stretch is enough to split it
+        unlike = kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        asked = kinds.join(unlike, "core", "left_semi").select("one.*", "copies").groupBy(*key).agg(F.collect_list(F.struct(*place, "copies")).alias("asked"))
+        asked = asked.toDF("id", "hash", "asked")
+        same = F.col("id").eqNullSafe(F.col("__id")) & (F.col("hash") == F.col("__hash"))
+        if texts is None:
+            texts = scratch.materialize(keyed.join(asked.drop("asked"), same, "left_semi").dropDuplicates(key))
+        parts = map_texts(texts.join(asked, same), "text", key, "made", "parts array<struct<core:bigint,stretch:bigint,place:int,first:int,last:int,copies:bigint>>",
+                          partial(split_stretches, group), also=["asked"])
+        rows = scratch.materialize(parts.select(*key, F.inline("made.parts")))
 
 
 def remove_repeats(docs: DataFrame, keep: Sequence[str], doc_id: str = "doc_id", text: str = "text", name: str = "cut",
