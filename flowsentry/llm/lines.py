@@ -185,9 +185,10 @@ def token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 
 def may_match(a: str, b: str) -> Column:
-    """Whether two lines that share a token at these places can reach the similarity: by size, and by what lies on both sides."""
+    """Whether two lines that share a token can reach the similarity: by size, by all tokens from
+    this one on, and by the tokens before it that other lines have too (`before`)."""
     size, place = (lambda x: F.col(f"{x}.size")), (lambda x: F.col(f"{x}.place"))
-    most = F.least(size(a) - place(a), size(b) - place(b)) + F.least(place(a), place(b))
+    most = F.least(size(a) - place(a), size(b) - place(b)) + F.least(F.col(f"{a}.before"), F.col(f"{b}.before"))
     return (5 * F.least(size(a), size(b)) >= 4 * F.greatest(size(a), size(b))) & (9 * most >= 4 * (size(a) + size(b)))
 
 
@@ -214,8 +215,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = keyed.toDF("id", "hash", "text").join(asked, F.col("id").eqNullSafe(F.col("__id")) & (F.col("hash") == F.col("__hash")))
     sets = scratch.materialize(token_sets(texts, rarity).dropDuplicates(["number"]))
 
-    row = F.struct(at.alias("at"), "number", "size", "place")
-    placed = scratch.materialize(shared.join(found, "number").select("token", row.alias("own")))
+    # a line has few rare tokens, so its list is short
+    ranked = shared.groupBy("number", "size").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("rare")).join(found, "number")
+    ranked = ranked.select(at.alias("at"), "number", "size", F.posexplode("rare").alias("before", "rare"))
+    placed = scratch.materialize(ranked.select("rare.token", F.struct("at", "number", "size", "rare.place", "before").alias("own")))
     early = placed.join(placed.groupBy("token").agg(F.min("own").alias("lead")), "token").where((F.col("own.number") != F.col("lead.number")) & may_match("own", "lead"))
     settled = scratch.materialize(matching(early.select("own.number", F.col("lead.number").alias("earlier")), sets))
     rest = placed.withColumn("number", F.col("own.number")).join(settled, "number", "left_anti").drop("number")
