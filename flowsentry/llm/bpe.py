@@ -17,18 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from flowsentry.llm.textmap import map_texts, per_worker
-from flowsentry.llm.tokens import REMEMBERED, split_pieces
-
-#: Words of the byte-level scheme: contractions, letters, numbers, signs, white space.
-WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-         r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-
-
-def byte_letters() -> list[str]:
-    """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else the next from U+0100."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    rest = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(rest)) for b in range(256)]
+from flowsentry.llm.tokens import REMEMBERED, WORDS, byte_letters, split_pieces, white_space
 
 
 class MergeTable:
@@ -48,7 +37,7 @@ class MergeTable:
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
         self.letters = np.array([vocabulary[c] for c in byte_letters()], np.int64)
         self.specials = re.compile("|".join(re.escape(t["content"]) for t in file.get("added_tokens", [])) or r"(?!)")
-        self.words = regex.compile(WORDS)
+        self.words = regex.compile(white_space(WORDS))
         self.known: dict[str, int] = {}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
