@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters up to U+0020 count as white space at either end of a field.
-_EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_SPACE = "".join(map(chr, range(0x21)))
 
 # Attack names per family; the lower-cased clean label is looked up here.
 ATTACK_FAMILIES: dict[str, list[str]] = {
@@ -27,7 +27,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_edges(c: str | Column) -> Column:
     """Remove characters <= U+0020 from both ends (Java's ``String.trim``)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(_EDGE_SPACE))
 
 
 def clean_label(c: str | Column = "label") -> Column:

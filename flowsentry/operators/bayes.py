@@ -11,10 +11,7 @@ Scoring, for every class c seen in training:
 with N_c the class's rows, N all rows and D_f the distinct training values of
 feature f over all classes. An unseen value counts 0 and does not enlarge
 D_f. The model's likelihood tables are small (classes x distinct values).
-Features whose domain is at most ``MAX_LITERAL_VALUES`` are collected in one
-small job and scored by map lookups inside the generated projection; larger
-ones are broadcast joins after a size check, or shuffle joins beyond it. The
-scored table is never shuffled for a model of bounded domains.
+They are joined by value, and Spark broadcasts those that are small enough.
 """
 
 from __future__ import annotations
@@ -25,10 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.features import CATEGORICAL_FEATURES, feature_value
-from flowsentry.operators.keys import MAX_BROADCAST_ROWS
 
 TIE_WINNER = "normal"
-MAX_LITERAL_VALUES = 10_000
 
 
 def fit_counts(df: DataFrame, cls: Column, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
@@ -99,58 +94,24 @@ class NaiveBayesModel:
         return rows.groupBy("value").agg(
             *[F.max(F.when(F.col("cls") == c, F.col("ll"))).alias(f"_ll{i}") for i, c in enumerate(self.classes)])
 
-    def literal_likelihoods(self, features: list[str]) -> dict[str, dict[str | None, list[float | None]]]:
-        """Per feature, value -> log likelihood per class (``self.classes``
-        order), computed by Spark and collected in one job."""
-        if not features:
-            return {}
-        spark = self.counts.sparkSession
-        n_c = spark.createDataFrame(list(self.class_rows.items()), "cls string, class_rows long")
-        d_f = spark.createDataFrame([(f, self.domains.get(f, 0)) for f in features], "feature string, domain long")
-        rows = (self.counts.filter(F.col("feature").isin(features)).join(F.broadcast(n_c), "cls")
-                .join(F.broadcast(d_f), "feature")
-                .withColumn("ll", F.log((F.col("n") + F.lit(1.0)) / (F.col("class_rows") + F.col("domain"))))
-                .groupBy("feature", "value")
-                .agg(*[F.max(F.when(F.col("cls") == c, F.col("ll"))).alias(f"_ll{i}")
-                       for i, c in enumerate(self.classes)])
-                .collect())
-        out: dict[str, dict[str | None, list[float | None]]] = {f: {} for f in features}
-        for r in rows:
-            out[r["feature"]][r["value"]] = [r[f"_ll{i}"] for i in range(len(self.classes))]
-        return out
-
     def score_columns(self, df: DataFrame) -> DataFrame:
-        """``df`` with one ``_score<i>`` column per class (in ``self.classes`` order)."""
+        """``df`` with one ``_score<i>`` column per class (in ``self.classes`` order).
+
+        Each feature's likelihoods are joined by value; Spark broadcasts the
+        tables that are small enough.
+        """
         out = df
-        small = [f for f in self.features if self.domains.get(f, 0) <= MAX_LITERAL_VALUES]
-        literals = self.literal_likelihoods(small)
         for j, f in enumerate(self.features):
-            if f in literals:
-                table = {v: lls for v, lls in literals[f].items() if v is not None}
-                value = feature_value(f)
-                cols = {}
-                for i in range(len(self.classes)):
-                    pairs = [x for v, lls in sorted(table.items()) if lls[i] is not None
-                             for x in (F.lit(v), F.lit(float(lls[i])))]
-                    cols[f"_f{j}_ll{i}"] = (F.try_element_at(F.create_map(*pairs), value) if pairs
-                                            else F.lit(None).cast("double"))
-                out = out.withColumns(cols)
-                continue
-            table = self.likelihoods(f).withColumnRenamed("value", f"_v{j}")
-            renamed = table.select(f"_v{j}", *[F.col(f"_ll{i}").alias(f"_f{j}_ll{i}") for i in range(len(self.classes))])
-            # One row per distinct training value of f: the domain size bounds the table.
-            if self.domains.get(f, 0) <= MAX_BROADCAST_ROWS:
-                renamed = F.broadcast(renamed)
-            out = out.withColumn(f"_v{j}", feature_value(f)).join(renamed, [f"_v{j}"], "left")
+            table = self.likelihoods(f).select(F.col("value").alias(f"_v{j}"),
+                                               *[F.col(f"_ll{i}").alias(f"_f{j}_ll{i}") for i in range(len(self.classes))])
+            out = out.withColumn(f"_v{j}", feature_value(f)).join(table, [f"_v{j}"], "left")
         for i, c in enumerate(self.classes):
-            terms = [F.coalesce(F.col(f"_f{j}_ll{i}"), F.lit(self._unseen(c, f))) for j, f in enumerate(self.features)]
             total = F.lit(self._prior(c))
-            for t in terms:
-                total = total + t
+            for j, f in enumerate(self.features):
+                total = total + F.coalesce(F.col(f"_f{j}_ll{i}"), F.lit(self._unseen(c, f)))
             out = out.withColumn(f"_score{i}", total)
-        drop = [f"_v{j}" for j, f in enumerate(self.features) if f not in literals]
-        drop += [f"_f{j}_ll{i}" for j in range(len(self.features)) for i in range(len(self.classes))]
-        return out.drop(*drop)
+        own = [f"_v{j}" for j in range(len(self.features))]
+        return out.drop(*own, *[f"_f{j}_ll{i}" for j in range(len(self.features)) for i in range(len(self.classes))])
 
     def log_scores(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """Long form: one row per input row and class with its score."""

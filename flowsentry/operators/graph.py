@@ -19,7 +19,6 @@ from flowsentry.session import Scratch, checkpoint_root
 
 HOST_PREFIX = "host:"
 SERVICE_PREFIX = "service:"
-MAX_ROUNDS = 200
 
 
 def build_edges(df: DataFrame, host: Column, service: Column, attack: Column) -> DataFrame:
@@ -136,24 +135,22 @@ def average_degree(deg: DataFrame, prefixes: Sequence[str] = (HOST_PREFIX, SERVI
                     F.coalesce("avg_degree", F.lit(0.0)).alias("avg_degree")))
 
 
-def reachable(edges: DataFrame, start: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def reachable(edges: DataFrame, start: str) -> DataFrame:
     """Nodes reachable from ``start`` with their shortest hop count; the
-    start is included even when it is not in the graph."""
+    start is included even when it is not in the graph.
+
+    A neighbour of the current hop's nodes lies in the previous, the current
+    or the next hop, so each round compares with two hops only.
+    """
     spark = edges.sparkSession
     scratch = Scratch(spark, "reachable")
     adj = scratch.materialize(adjacency(edges))
-    visited = spark.createDataFrame([(start, 0)], "node string, hops int")
-    frontier = visited
-    for hop in range(1, max_rounds + 1):
-        nxt = (frontier.join(adj, "node").select(F.col("neighbor").alias("node")).distinct()
-               .join(visited, "node", "left_anti")
-               .withColumn("hops", F.lit(hop)))
-        nxt = scratch.materialize(nxt)
-        if nxt.isEmpty():
-            return visited
-        visited = scratch.materialize(visited.unionByName(nxt))
-        frontier = nxt
-    raise RuntimeError(f"reachability did not finish in {max_rounds} rounds")
+    hops = [scratch.materialize(spark.createDataFrame([(start, 0)], "node string, hops int"))]
+    while not hops[-1].isEmpty():
+        near = hops[-1].unionByName(hops[-2]) if len(hops) > 1 else hops[-1]
+        found = hops[-1].join(adj, "node").select(F.col("neighbor").alias("node")).distinct()
+        hops.append(scratch.materialize(found.join(near, "node", "left_anti").withColumn("hops", F.lit(len(hops)))))
+    return spark.read.parquet(*[scratch.path(h) for h in hops])
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:
@@ -176,31 +173,32 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(to_min.unionByName(self_min))
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components by alternating large-star and small-star rounds.
+def components(edges: DataFrame) -> DataFrame:
+    """Connected components: node, component (the smallest node name in it) and size.
 
-    Returns node, component (the smallest node name in its component) and
-    size. Hubs are handled by partial aggregation and skew-aware joins; no
-    step pairs up the neighbours of a node.
+    Hosts only ever meet at services, so each host's services are linked to
+    the smallest of them, and the rounds of large-star and small-star run on
+    this small graph of services. Hosts then take the component of any of
+    their services; no round touches the edges themselves.
     """
     scratch = Scratch(edges.sparkSession, "components")
-    e = scratch.materialize(_undirected(edges.select(F.col("host").alias("u"), F.col("service").alias("v"))))
-    for _ in range(max_rounds):
+    lead = scratch.materialize(edges.groupBy("host").agg(F.min("service").alias("service")))
+    e = scratch.materialize(_undirected(edges.select("host", F.col("service").alias("u"))
+                                        .join(lead.select("host", F.col("service").alias("v")), "host").select("u", "v")))
+    changed = True
+    while changed:
         nxt = scratch.materialize(_small_star(_large_star(e)))
         diff = (nxt.withColumn("_new", F.lit(True)).join(e.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
                 .filter(F.col("_new").isNull() | F.col("_old").isNull()))
-        same = diff.isEmpty()
+        changed = not diff.isEmpty()
+        scratch.drop(e)
         e = nxt
-        if same:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    label = e.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("component"))
-    every = nodes(edges).select("node")
-    comp = (every.join(label.withColumnRenamed("u", "node"), "node", "left")
-            .withColumn("component", F.coalesce("component", "node")))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select("node", "component", "size")
+    label = e.groupBy(F.col("u").alias("service")).agg(F.least(F.col("u"), F.min("v")).alias("root"))
+    every = (lead.select(F.col("host").alias("node"), "service")
+             .unionByName(edges.select(F.col("service").alias("node"), "service").distinct()))
+    rooted = every.join(label, "service", "left").select("node", F.coalesce("root", "service").alias("root"))
+    named = rooted.groupBy("root").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    return rooted.join(named, "root").select("node", "component", "size")
 
 
 def summary(edges: DataFrame, comps: DataFrame) -> DataFrame:

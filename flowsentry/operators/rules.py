@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ def severity_name(rank: Column) -> Column:
 def above(c: str, threshold: float) -> Column:
     """``c > threshold`` that is false for NaN (Spark orders NaN above all numbers)."""
     col = F.col(c)
-    return (col > F.lit(threshold)) & ~F.isnan(col.cast("double"))
+    return (col > F.lit(threshold)) & (col <= F.lit(float("inf")))
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ class Rule:
         return Rule(
             f"{self.id}_AND_{other.id}",
             f"({self.description}) and ({other.description})",
-            self.matches() & other.matches(),
+            self.condition & other.condition,
             SEVERITIES[max(self.rank, other.rank) - 1],
         )
 
@@ -68,7 +70,7 @@ class Rule:
         return Rule(
             f"{self.id}_OR_{other.id}",
             f"({self.description}) or ({other.description})",
-            self.matches() | other.matches(),
+            self.condition | other.condition,
             SEVERITIES[max(self.rank, other.rank) - 1],
         )
 
@@ -78,7 +80,7 @@ class Rule:
 
     def filter(self, df: DataFrame) -> DataFrame:
         """Rows the rule matches."""
-        return df.filter(self.matches())
+        return df.filter(self.condition)
 
 
 def syn_flood(count_over: int = 50, serror_over: float = 0.5) -> Rule:
@@ -216,8 +218,8 @@ class RuleSet:
         )
 
     def suspicious(self, df: DataFrame) -> DataFrame:
-        """Rows matching at least one rule."""
-        return df.filter(self.any_match())
+        """Rows matching at least one rule. A filter drops null by itself, so the plain conditions can push down."""
+        return df.filter(reduce(or_, [r.condition for r in self.rules], F.lit(False)))
 
 
 OK_TEXT = "OK - ninguna regla activada"

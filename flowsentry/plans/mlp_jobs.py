@@ -131,6 +131,9 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
         M.is_attack("probability").alias("network"))
     long = verdicts.unpivot(["actual"], ["rules", "bayes", "network"], "model", "pred")
     counts = C.confusion_matrix(long, F.col("pred"), F.col("actual"), ["model"])
+    # a detector without a scored row still has its line
+    models = spark.createDataFrame([("rules",), ("bayes",), ("network",)], "model string")
+    counts = models.join(counts, "model", "left").fillna(0, ["tp", "fp", "tn", "fn"])
     return counts.select("model", "tp", "fp", "tn", "fn", *metric_columns(),
                          F.lit(None).cast("long").alias("score_ms"))
 

@@ -21,39 +21,39 @@ def _detect(spark: SparkSession, data_dir: str, rule: R.Rule, table: str = TRAIN
     return rule.filter(read_capture(spark, data_dir, table)).select("conn_id", *cols)
 
 
-def detect_syn_flood(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_syn_flood(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
     """Rows that look like a SYN flood: many unanswered connection attempts."""
-    return _detect(spark, data_dir, R.syn_flood())
+    return _detect(spark, data_dir, R.syn_flood(**thresholds))
 
 
-def detect_port_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_port_scan(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
     """Rows that look like a port scan: many connections spread over services."""
-    return _detect(spark, data_dir, R.port_scan())
+    return _detect(spark, data_dir, R.port_scan(**thresholds))
 
 
-def detect_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_brute_force(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
     """Rows with repeated failed logins."""
-    return _detect(spark, data_dir, R.brute_force())
+    return _detect(spark, data_dir, R.brute_force(**thresholds))
 
 
-def detect_root_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_root_compromise(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
     """Rows with a root shell, or root operations after login."""
-    return _detect(spark, data_dir, R.root_compromise())
+    return _detect(spark, data_dir, R.root_compromise(**thresholds))
 
 
-def detect_icmp_flood(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_icmp_flood(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
     """Rows of heavy ICMP traffic to one service."""
-    return _detect(spark, data_dir, R.icmp_flood())
+    return _detect(spark, data_dir, R.icmp_flood(**thresholds))
 
 
-def detect_guest_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_guest_access(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
     """Guest logins on a sensitive service."""
-    return _detect(spark, data_dir, R.guest_access())
+    return _detect(spark, data_dir, R.guest_access(**thresholds))
 
 
-def detect_file_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_file_activity(spark: SparkSession, data_dir: str, **thresholds: float) -> DataFrame:
     """File creation alongside hot indicators."""
-    return _detect(spark, data_dir, R.file_activity())
+    return _detect(spark, data_dir, R.file_activity(**thresholds))
 
 
 def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:

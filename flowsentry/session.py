@@ -56,6 +56,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_status(spark: SparkSession, path: str):
+    """The file system's status of a path on any store Spark reads; null if there is none."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(at) if store.exists(at) else None
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of a job, under the shared root."""
     return os.path.join(checkpoint_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
@@ -84,6 +91,10 @@ class Scratch:
         self.paths[id(made)] = made, path
         return made
 
+    def path(self, table) -> str:
+        """Where a step's table is stored."""
+        return self.paths[id(table)][1]
+
     def drop(self, *tables) -> None:
         """Delete steps of this run that nothing reads any more."""
         for table in tables:

@@ -22,7 +22,7 @@ from flowsentry.operators.sessions import CRITICAL_RANK, MAX_STRIKES, RECOVERY_R
 from flowsentry.plans.graph_jobs import capture_edges
 from flowsentry.schema import RECORD_COLUMNS
 from flowsentry.sources import text as X
-from flowsentry.streaming.sinks import changelog_writer, latest, run_once
+from flowsentry.streaming.sinks import changelog_writer, ensure_changelog, latest, run_once
 
 ALERT_COLUMNS = ["conn_id", "ts", "src_ip", "triggered", "max_severity"]
 
@@ -83,6 +83,7 @@ def sessions(stream: DataFrame, out: str, checkpoint: str) -> None:
     updated = rows.groupBy("src_ip").applyInPandasWithState(
         _advance, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
     run_once(updated.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint)
+    ensure_changelog(stream.sparkSession, out, SESSION_OUTPUT)
 
 
 def session_table(spark: SparkSession, out: str) -> DataFrame:
@@ -97,6 +98,7 @@ def summary(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Running totals of normal and attack rows; each batch writes the whole summary row."""
     run_once(P.dataset_summary(stream).writeStream.outputMode("complete").foreachBatch(changelog_writer(out)),
              checkpoint)
+    ensure_changelog(stream.sparkSession, out, SUMMARY_OUTPUT)
 
 
 def summary_table(spark: SparkSession, out: str) -> DataFrame:
@@ -110,6 +112,7 @@ def edges(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Host-service edge weights and attack counts; changed edges are upserted
     through the changelog at ``out``."""
     run_once(capture_edges(stream).writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint)
+    ensure_changelog(stream.sparkSession, out, EDGES_OUTPUT)
 
 
 def edges_table(spark: SparkSession, out: str) -> DataFrame:

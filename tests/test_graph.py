@@ -104,3 +104,10 @@ def test_ranked_is_a_total_order(spark):
     got = [(r.rank, r.node) for r in G.ranked(df, [F.desc("degree"), F.asc("node")]).collect()]
     want = sorted([(f"n{i}", i % 7) for i in range(200)], key=lambda t: (-t[1], t[0]))
     assert sorted(got) == [(i + 1, n) for i, (n, _) in enumerate(want)]
+
+
+def test_a_path_of_any_length_is_followed(spark):
+    edges = spark.createDataFrame([(f"h{i}", f"s{i + d}") for i in range(9) for d in (0, 1)], "host string, service string")
+    edges = edges.withColumns({"weight": F.lit(1), "attack_count": F.lit(0)})
+    found = {r.node.split(":")[-1]: r.hops for r in G.reachable(edges, "h0").collect()}
+    assert found["s9"] == 17 and len(found) == 19

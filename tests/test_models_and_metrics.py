@@ -33,18 +33,21 @@ def test_bayes_scores(spark):
     assert preds == {0: "normal", 1: "attack", 2: "attack"}
 
 
-def test_literal_and_join_scoring_agree(spark, monkeypatch):
+def test_scores_of_unseen_nan_and_null_values(spark):
     train = spark.createDataFrame([("tcp", "http", "SF", 1.0, "normal"), ("tcp", "http", "SF", 0.5, "normal"),
                                    ("udp", "private", "S0", 0.1, "neptune"), ("icmp", "ecr_i", "SF", None, "smurf")],
                                   NB_SCHEMA)
-    model = B.NaiveBayesModel(B.fit_counts(train, attack_class("label")))
+    counts = B.fit_counts(train, attack_class("label"))
     test = spark.createDataFrame([(0, "tcp", "http", "SF", 1.0), (1, "udp", "private", "S0", 0.1),
                                   (2, "udp", "dns", "REJ", float("nan")), (3, None, "http", None, None)],
                                  "id int, protocol_type string, service string, flag string, same_srv_rate double")
-    literal = {(r.id, r.cls): r.score for r in model.log_scores(test, ["id"]).collect()}
-    monkeypatch.setattr(B, "MAX_LITERAL_VALUES", 0)
-    joined = {(r.id, r.cls): r.score for r in model.log_scores(test, ["id"]).collect()}
-    assert literal == joined and len(literal) == 8
+    n = {(r.cls, r.feature, r.value): r.n for r in counts.collect() if r.value is not None}
+    domain = {f: len({v for _, g, v in n if g == f}) for f in B.CATEGORICAL_FEATURES}
+    values = test.select("id", *[B.feature_value(f).alias(f) for f in B.CATEGORICAL_FEATURES]).collect()
+    want = {(r.id, c): math.log(0.5) + sum(math.log((n.get((c, f, r[f]), 0) + 1) / (2 + domain[f])) for f in B.CATEGORICAL_FEATURES)
+            for r in values for c in ("normal", "attack")}
+    got = {(r.id, r.cls): r.score for r in B.NaiveBayesModel(counts).log_scores(test, ["id"]).collect()}
+    assert got == pytest.approx(want) and len(got) == 8
 
 
 def test_bayes_tie_goes_to_normal(spark):
