@@ -18,7 +18,7 @@ from unicodedata import normalize
 from flowsentry.llm.textmap import per_worker
 
 #: Pieces and words remembered per worker, some 250 bytes each.
-REMEMBERED, REMEMBERED_WORDS = 400_000, 200_000
+REMEMBERED, REMEMBERED_WORDS = 600_000, 250_000
 #: Words of the byte-level scheme: contractions, letters, numbers, signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
