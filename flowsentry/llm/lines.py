@@ -2,7 +2,7 @@
 
 A line's tokens are its runs of five words, lower-case and without signs (a
 shorter line is one token). Two lines match if the Jaccard similarity of their
-token sets is at least SIMILARITY. Tokens are ordered by rarity over all
+token sets is at least 0.8. Tokens are ordered by rarity over all
 documents; lines that match must then share one of their first few tokens, at
 places and with set sizes that leave room for the similarity. Only such pairs
 are compared, on their whole token sets.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm.textmap import WORD_BYTES, chunks, map_texts, per_worker, row_key, without_spans
 from flowsentry.session import Scratch
 
-WORDS, SIMILARITY = 5, 0.8
+WORDS = 5
 #: Token counts are kept for this many groups of tokens; all lines use them alike, so they steer the cost only.
 GROUPS = 1 << 16
 CHUNK_BYTES = 1 << 20
