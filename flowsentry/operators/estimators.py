@@ -83,13 +83,14 @@ class _NetworkParams(Params):
     epochs = Param(Params._dummy(), "epochs", "passes over the data", typeConverter=TypeConverters.toInt)
     stepSize = Param(Params._dummy(), "stepSize", "learning rate", typeConverter=TypeConverters.toFloat)
     seed = Param(Params._dummy(), "seed", "seed of weights, shards and order", typeConverter=TypeConverters.toInt)
-    rowsPerShard = Param(Params._dummy(), "rowsPerShard", "rows per SGD shard", typeConverter=TypeConverters.toInt)
+    shards = Param(Params._dummy(), "shards", "parts trained side by side and averaged each epoch",
+                   typeConverter=TypeConverters.toInt)
 
     def __init__(self) -> None:
         super().__init__()
         self._setDefault(featuresCol="features", labelCol="target", orderCol="conn_id", probabilityCol="probability",
                          predictionCol="prediction", layers=[22, 12, 1], activations=["relu", "sigmoid"], epochs=5,
-                         stepSize=0.02, seed=42, rowsPerShard=M.ROWS_PER_SHARD)
+                         stepSize=0.02, seed=42, shards=M.SHARDS)
 
 
 class FeedForwardNetwork(Estimator, _NetworkParams):
@@ -103,7 +104,7 @@ class FeedForwardNetwork(Estimator, _NetworkParams):
         get = self.getOrDefault
         rows = dataset.filter(F.col(get(self.labelCol)).isNotNull())
         net, losses = M.fit(rows, get(self.layers), get(self.activations), lr=get(self.stepSize),
-                            epochs=get(self.epochs), seed=get(self.seed), rows_per_shard=get(self.rowsPerShard),
+                            epochs=get(self.epochs), seed=get(self.seed), shards=get(self.shards),
                             features=get(self.featuresCol), target=get(self.labelCol), order_key=get(self.orderCol))
         model = FeedForwardNetworkModel(net, losses)
         model._set(featuresCol=get(self.featuresCol), probabilityCol=get(self.probabilityCol),

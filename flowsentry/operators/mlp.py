@@ -8,12 +8,12 @@ generated method grows with the weight count and stops being JIT-compiled,
 so on the 22-12-1 network it measured about ten times slower.
 
 Training is per-row stochastic gradient descent. The rows are hashed once
-into shards of bounded size, hash-partitioned by shard and persisted; every
+into a given number of shards, partitioned by shard and persisted; every
 epoch each shard runs a seeded, freshly shuffled pass from the same starting
-weights on an executor (``applyInPandas``) and the results are averaged
-weighted by rows (parameter mixing). The persisted range partitioning already
-groups the shards, so epochs after the first move no rows. One shard is
-plain sequential SGD. Only the parameters and per-epoch losses reach the
+weights and the results are averaged weighted by rows (parameter mixing).
+Spark sorts each partition and hands it over in batches (``mapInPandas``), so
+a shard of any size needs little memory, and epochs move no rows. One shard
+is plain sequential SGD. Only the parameters and per-epoch losses reach the
 driver.
 """
 
@@ -33,7 +33,8 @@ from pyspark.sql import types as T
 
 # Probabilities are clipped to [EPS, 1 - EPS] before taking logs.
 EPS = 1e-12
-ROWS_PER_SHARD = 50_000
+# Shards trained side by side. The result depends on this number, so it never follows the row count.
+SHARDS = 8
 
 LAYERS_SCHEMA = ("layer int, activation string, n_in int, n_out int, "
                  "weights array<array<double>>, bias array<double>")
@@ -235,28 +236,34 @@ SHARD = "_shard"
 
 def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int, *,
                 features: str = "features", target: str = "target", order_key: str = "conn_id",
-                n_shards: int = 1) -> tuple[Network, float, int]:
+                n_shards: int = SHARDS) -> tuple[Network, float, int]:
     """One shuffled pass over ``rows`` from ``net``; returns the averaged
     network, the mean loss of the pass and the number of rows."""
     start = net.flat()
     template = net
 
-    def run_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        local = template.with_flat(start)
-        pdf = pdf.sort_values(["_order", order_key], kind="mergesort")
-        x = np.stack(pdf[features].to_numpy()) if len(pdf) else np.zeros((0, local.layers[0].n_in))
-        y = pdf[target].to_numpy(dtype=float)
-        total = 0.0
-        for i in range(len(pdf)):
-            total += local.train_step(x[i], float(y[i]), lr)
-        return pd.DataFrame({"n": [len(pdf)], "loss_sum": [total], "params": [local.flat().tolist()]})
-
+    def run_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shard, local, n, total = None, template, 0, 0.0
+
+        def result() -> pd.DataFrame:
+            return pd.DataFrame({"n": [n], "loss_sum": [total], "params": [local.flat().tolist()]})
+
+        for pdf in batches:
+            for own, x, y in zip(pdf[SHARD].tolist(), pdf[features], pdf[target].tolist()):
+                if own != shard:
+                    if n:
+                        yield result()
+                    shard, local, n, total = own, template.with_flat(start), 0, 0.0
+                total += local.train_step(x, float(y), lr)
+                n += 1
+        if n:
+            yield result()
+
+    # Rows placed by ``shard_rows`` stay where they are.
+    placed = rows if SHARD in rows.columns else shard_rows(rows, n_shards, seed, order_key)
     mix = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(order_key))
-    # Rows placed by ``shard_rows`` keep their shard; others are dealt anew.
-    shard = (F.col(SHARD) if SHARD in rows.columns
-             else F.pmod(F.xxhash64(F.lit(seed), F.lit(-epoch - 1), F.col(order_key)), F.lit(n_shards)).alias(SHARD))
-    shards = (rows.select(features, target, order_key, mix.alias("_order"), shard)
-              .groupBy(SHARD).applyInPandas(run_shard, _SHARD_SCHEMA))
+    shards = (placed.select(features, target, order_key, mix.alias("_order"), SHARD)
+              .sortWithinPartitions(SHARD, "_order", order_key).mapInPandas(run_shards, _SHARD_SCHEMA))
     summary = (shards.select("n", "loss_sum", array_to_vector("params").alias("_p"))
                .agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"),
                     vector_to_array(Summarizer.mean(F.col("_p"), F.col("n").cast("double"))).alias("params"))
@@ -267,13 +274,9 @@ def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int,
     return net.with_flat(np.array(summary["params"], dtype=float)), float(summary["loss_sum"]) / n, n
 
 
-def shard_count(n_rows: int, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    return max(1, math.ceil(n_rows / rows_per_shard))
-
-
 def shard_rows(rows: DataFrame, n_shards: int, seed: int, order_key: str = "conn_id") -> DataFrame:
     """``rows`` with a fixed seeded shard, range-partitioned by it so that a
-    grouped pass per shard needs no further exchange. Range bounds over the
+    pass per shard needs no further exchange. Range bounds over the
     shard ids give each partition its own shard (hashing would pair some and
     leave others idle); consecutive shards share a partition when there are
     more shards than shuffle partitions."""
@@ -283,14 +286,12 @@ def shard_rows(rows: DataFrame, n_shards: int, seed: int, order_key: str = "conn
 
 
 def fit(rows: DataFrame, sizes: Sequence[int] = (22, 12, 1), activations: Sequence[str] = ("relu", "sigmoid"),
-        *, lr: float = 0.02, epochs: int = 5, seed: int = 42, rows_per_shard: int = ROWS_PER_SHARD,
+        *, lr: float = 0.02, epochs: int = 5, seed: int = 42, shards: int = SHARDS,
         features: str = "features", target: str = "target", order_key: str = "conn_id",
         initial: Network | None = None) -> tuple[Network, list[tuple[int, float]]]:
     """Train from a seeded start (or ``initial``) for ``epochs`` passes; returns
     the network and (epoch, mean loss) pairs."""
-    picked = rows.select(features, target, order_key)
-    shards = shard_count(picked.count(), rows_per_shard)
-    data = shard_rows(picked, shards, seed, order_key).persist()
+    data = shard_rows(rows.select(features, target, order_key), shards, seed, order_key).persist()
     try:
         net = initial.copy() if initial is not None else Network.initial(sizes, activations, seed)
         losses = []

@@ -24,6 +24,13 @@ def fit(df: DataFrame) -> DataFrame:
     return B.fit_counts(labelled(df), attack_class("label"))
 
 
+def save_counts(model: DataFrame) -> DataFrame:
+    """Write a count model as a new table version and read it back."""
+    path = os.path.join(job_folder(model.sparkSession, "bayes_model"), "counts")
+    model.write.mode("error").parquet(path)
+    return model.sparkSession.read.parquet(path)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded exact 80/20 split of the labelled training capture."""
     return split_rows(labelled(read_capture(spark, data_dir)).select("conn_id")).select("conn_id", "part")
@@ -32,20 +39,18 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the labelled training capture, write the count table as the
     model, and return it with class sizes and feature domains."""
-    model = fit(read_capture(spark, data_dir))
-    path = os.path.join(job_folder(spark, "bayes_model"), "counts")
-    model.write.mode("error").parquet(path)
-    return B.describe(spark.read.parquet(path))
+    return B.describe(save_counts(fit(read_capture(spark, data_dir))))
 
 
 def bayes_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored count model updated with the training capture's counts."""
+    """The stored count model merged with the training capture's counts,
+    written as a new version; the stored table stays as it is."""
     stored = read_table(spark, data_dir, BAYES_COUNTS)
-    return B.update(stored, fit(read_capture(spark, data_dir)))
+    return save_counts(B.update(stored, fit(read_capture(spark, data_dir))))
 
 
 def _trained(spark: SparkSession, data_dir: str) -> B.NaiveBayesModel:
-    return B.NaiveBayesModel(fit(read_capture(spark, data_dir)).cache())
+    return B.NaiveBayesModel(save_counts(fit(read_capture(spark, data_dir))))
 
 
 def bayes_log_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str) -> B.NaiveBayesModel:
-    return B.NaiveBayesModel(read_table(spark, data_dir, BAYES_COUNTS).cache())
+    return B.NaiveBayesModel(read_table(spark, data_dir, BAYES_COUNTS))
 
 
 def stored_bayes_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +88,7 @@ def bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(labelled(read_capture(spark, data_dir)))
     train = rows.filter(F.col("part") == "train")
     test = rows.filter(F.col("part") == "test")
-    model = B.NaiveBayesModel(fit(train).cache())
+    model = B.NaiveBayesModel(save_counts(fit(train)))
     scored = model.predict(test)
     counts = confusion_matrix(scored, F.col("predicted") == F.lit("attack"), is_attack("label"))
     # Every training row is labelled, so the class sizes sum to the train part.

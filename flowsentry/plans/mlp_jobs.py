@@ -18,6 +18,7 @@ from flowsentry.operators.keys import join_small
 from flowsentry.operators.evaluation import confusion_aggs, metric_columns
 from flowsentry.operators.rules import RuleSet
 from flowsentry.operators.split import train_test_split as split_rows
+from flowsentry.plans.bayes_jobs import save_counts
 from flowsentry.session import job_folder
 from flowsentry.sources.tables import BAYES_COUNTS, NETWORK_LAYERS, TEST_CAPTURE, TRAIN_CAPTURE, read_capture, read_table
 
@@ -76,9 +77,7 @@ def mlp_train_epoch(spark: SparkSession, data_dir: str, lr: float = 0.02, seed:
     """One shuffled SGD pass over the training capture from the given layers;
     writes and returns the updated layers with the pass's rows and mean loss."""
     rows = training_rows(read_capture(spark, data_dir))
-    n = rows.count()
-    net, loss, used = M.train_epoch(rows, _given_network(spark, data_dir), lr, seed, 1,
-                                    n_shards=M.shard_count(n))
+    net, loss, used = M.train_epoch(rows, _given_network(spark, data_dir), lr, seed, 1)
     path = _write_layers(spark, net, "mlp_epoch")
     return spark.read.parquet(path).withColumns({"rows": F.lit(used).cast("long"), "loss": F.lit(loss)})
 
@@ -120,7 +119,7 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit Bayes and the network on the training capture, then score rules,
     Bayes and the network on the test capture in one pass."""
     train = read_capture(spark, data_dir).filter(F.col("label").isNotNull())
-    bayes = B.NaiveBayesModel(B.fit_counts(train, attack_class("label")).cache())
+    bayes = B.NaiveBayesModel(save_counts(B.fit_counts(train, attack_class("label"))))
     net, _ = M.fit(training_rows(train))
     test = read_capture(spark, data_dir, TEST_CAPTURE).filter(F.col("label").isNotNull())
     scored = M.score(bayes.predict(with_features(test)), net)

@@ -44,9 +44,9 @@ def test_network_estimator_matches_fit(spark):
     ys = (xs[:, 0] > xs[:, 1]).astype(float)
     df = spark.createDataFrame([(i, x.tolist(), float(y)) for i, (x, y) in enumerate(zip(xs, ys))],
                                "conn_id long, features array<double>, target double")
-    est = FeedForwardNetwork(layers=[4, 3, 1], epochs=3, stepSize=0.1, seed=7, rowsPerShard=100)
+    est = FeedForwardNetwork(layers=[4, 3, 1], epochs=3, stepSize=0.1, seed=7, shards=3)
     model = est.fit(df)
-    net, losses = M.fit(df, [4, 3, 1], ["relu", "sigmoid"], lr=0.1, epochs=3, seed=7, rows_per_shard=100)
+    net, losses = M.fit(df, [4, 3, 1], ["relu", "sigmoid"], lr=0.1, epochs=3, seed=7, shards=3)
     assert np.allclose(model.network.flat(), net.flat())
     assert model.losses == losses
     out = model.transform(df).select("conn_id", "probability", "prediction").collect()

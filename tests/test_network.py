@@ -83,7 +83,7 @@ def test_training_lowers_the_loss(spark):
     ys = (xs[:, 4] + xs[:, 9] > 1.0).astype(float)
     df = spark.createDataFrame([(i, x.tolist(), float(y)) for i, (x, y) in enumerate(zip(xs, ys))],
                                "conn_id long, features array<double>, target double")
-    net, losses = M.fit(df, epochs=5, lr=0.05, rows_per_shard=150)
+    net, losses = M.fit(df, epochs=5, lr=0.05, shards=3)
     assert [e for e, _ in losses] == [1, 2, 3, 4, 5]
     assert all(math.isfinite(l) and l > 0 for _, l in losses)
     assert losses[-1][1] < losses[0][1]
@@ -115,13 +115,18 @@ def test_epochs_over_sharded_rows_move_no_rows(spark):
     df = spark.createDataFrame(rows, "conn_id long, features array<double>, target double")
     sharded = M.shard_rows(df, 4, 42).persist()
     try:
-        assert sharded.groupBy("_shard").count().count() == 4
-        mix = F.xxhash64(F.lit(42), F.lit(1), F.col("conn_id"))
-        epoch = (sharded.select("features", "target", "conn_id", mix.alias("_order"), "_shard")
-                 .groupBy("_shard").applyInPandas(lambda p: p[["_shard"]].head(1), "_shard long"))
-        plan = epoch._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in plan.split("InMemoryRelation")[0]
+        placed = sharded.select("_shard", F.spark_partition_id()).distinct().collect()
+        assert len(placed) == len({r[0] for r in placed}) == 4  # each shard lies in one partition
         net, loss, n = M.train_epoch(sharded, tiny(), 0.1, 42, 1, n_shards=4)
         assert n == 40 and math.isfinite(loss)
     finally:
         sharded.unpersist()
+
+
+def test_holdout_report_learns(spark, sf001):
+    from flowsentry.plans.mlp_jobs import mlp_holdout_report
+    rows = mlp_holdout_report(spark, sf001).collect()
+    losses = [r.loss for r in sorted((r for r in rows if r.kind == "epoch"), key=lambda r: r.epoch)]
+    test, = [r for r in rows if r.kind == "test"]
+    assert len(losses) == 5 and losses[-1] < losses[0]
+    assert test.f1 >= 0.5
