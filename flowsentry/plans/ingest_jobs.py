@@ -8,23 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.operators.keys import with_position
 from flowsentry.schema import RECORD_COLUMNS
-from flowsentry.session import job_folder
+from flowsentry.session import Scratch, job_folder
 from flowsentry.sources import text as X
 from flowsentry.sources.tables import read_lines
 
 LINE_COLUMNS = ["file", "line_no", "text"]
 
 
-def load_lines(lines: DataFrame, out_dir: str) -> tuple[str, str]:
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every non-blank line that doesn't parse: file, line_no, text and reason."""
+    return X.rejected(X.parse_lines(lines), LINE_COLUMNS)
+
+
+def load_lines(lines: DataFrame, out_dir: str, strict: bool = False) -> tuple[str, str]:
     """Parse, number and write: typed rows (row_id in file and line order) to
-    ``out_dir/connections`` and rejected lines to ``out_dir/quarantine``."""
-    parsed = X.parse_lines(lines).cache()
-    good = with_position(X.accepted(parsed), "line_no", "row_id", leading=["file"])
+    ``out_dir/connections`` and rejected lines to ``out_dir/quarantine``.
+
+    With ``strict``, a rejected line stops the load before anything but the
+    quarantine is written; the error names the first one.
+    """
     rows_path = os.path.join(out_dir, "connections")
     bad_path = os.path.join(out_dir, "quarantine")
+    rejected_lines(lines).write.mode("error").parquet(bad_path)
+    if strict:
+        for bad in lines.sparkSession.read.parquet(bad_path).orderBy("file", "line_no").take(1):
+            raise ValueError(f"{bad.file}, line {bad.line_no}: {bad.reason}: {bad.text}")
+    # written once, so that numbering reads two narrow columns instead of parsing again
+    scratch = Scratch(lines.sparkSession, "ingest-parsed")
+    typed = scratch.materialize(X.accepted(X.parse_lines(lines)).select("file", "line_no", *RECORD_COLUMNS))
+    good = with_position(typed, "line_no", "row_id", leading=["file"])
     good.select("row_id", "file", "line_no", *RECORD_COLUMNS).write.mode("error").parquet(rows_path)
-    X.rejected(parsed, LINE_COLUMNS).write.mode("error").parquet(bad_path)
-    parsed.unpersist()
+    scratch.drop(typed)
     return rows_path, bad_path
 
 
@@ -36,5 +50,4 @@ def load_connection_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank capture line the loader rejects, with its reason."""
-    _, bad_path = load_lines(read_lines(spark, data_dir), job_folder(spark, "ingest"))
-    return spark.read.parquet(bad_path)
+    return rejected_lines(read_lines(spark, data_dir))

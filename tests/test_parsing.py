@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
 from flowsentry.operators.keys import with_position
+from flowsentry.plans.ingest_jobs import load_lines
 from flowsentry.sources import text as X
+from flowsentry.sources.files import read_text_files
 
 # A made-up connection line that triggers no rule.
 BASE = "0,tcp,http,SF,200,900,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,2,2,0,0,0,0,1.0,0,0,0,0,0,0,0,0,0,0,0,0,normal,20"
@@ -64,3 +68,25 @@ def test_row_ids_follow_file_and_line_order(spark):
     good = with_position(X.accepted(X.parse_lines(df)), "line_no", "row_id", leading=["file"], block_width=1)
     assert sorted((r.row_id, r.file, r.line_no) for r in good.collect()) == [
         (0, "a", 1), (1, "a", 2), (2, "b", 1), (3, "c", 1)]
+
+
+def test_text_files_are_numbered_across_splits_and_load(spark, tmp_path):
+    source = tmp_path / "raw"
+    source.mkdir()
+    texts = {"a.txt": [_with(4, str(i)) for i in range(300)], "b.txt": ["", BASE, "short,line", BASE], "empty.txt": []}
+    for name, lines in texts.items():
+        (source / name).write_text("".join(line + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = read_text_files(spark, str(source))
+        got = sorted((r.file.rsplit("/", 1)[1], r.line_no, r.text) for r in lines.collect())
+        assert got == [(name, i + 1, t) for name, ts in texts.items() for i, t in enumerate(ts)]
+        rows, rejects = load_lines(lines, str(tmp_path / "loaded"))
+        loaded = spark.read.parquet(rows).orderBy("row_id").select("row_id", "src_bytes").collect()
+        assert [tuple(r) for r in loaded] == [*((i, i) for i in range(300)), (300, 200), (301, 200)]
+        assert [(r.line_no, r.text) for r in spark.read.parquet(rejects).collect()] == [(3, "short,line")]
+        with pytest.raises(ValueError, match="b.txt, line 3: too_few_fields: short,line"):
+            load_lines(lines, str(tmp_path / "strict"), strict=True)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
