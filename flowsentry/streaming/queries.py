@@ -22,7 +22,7 @@ from flowsentry.operators.sessions import CRITICAL_RANK, MAX_STRIKES, RECOVERY_R
 from flowsentry.plans.graph_jobs import capture_edges
 from flowsentry.schema import RECORD_COLUMNS
 from flowsentry.sources import text as X
-from flowsentry.streaming.sinks import changelog_writer, ensure_changelog, latest, run_once
+from flowsentry.streaming.sinks import current_table, run_once, upsert
 
 ALERT_COLUMNS = ["conn_id", "ts", "src_ip", "triggered", "max_severity"]
 
@@ -71,7 +71,7 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
 
 def sessions(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Advance each host's session state with its new connections; the
-    latest state per host is appended to a changelog at ``out``.
+    table at ``out`` keeps the latest state of each host.
 
     Rules run before the exchange, so only (host, conn_id, rank) crosses it.
     A row older than the newest conn_id already applied for its host is late:
@@ -82,12 +82,11 @@ def sessions(stream: DataFrame, out: str, checkpoint: str) -> None:
             .select("src_ip", "conn_id", RuleSet().max_rank().alias("rank")))
     updated = rows.groupBy("src_ip").applyInPandasWithState(
         _advance, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    run_once(updated.writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint)
-    ensure_changelog(stream.sparkSession, out, SESSION_OUTPUT)
+    upsert(updated.writeStream.outputMode("update"), stream.sparkSession, out, checkpoint, ["src_ip"], SESSION_OUTPUT)
 
 
 def session_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["src_ip"], SESSION_OUTPUT)
+    return current_table(spark, out, SESSION_OUTPUT)
 
 
 SUMMARY_OUTPUT = ("total long, unlabelled long, normal long, attacks long, normal_pct double, attack_pct double, "
@@ -96,13 +95,11 @@ SUMMARY_OUTPUT = ("total long, unlabelled long, normal long, attacks long, norma
 
 def summary(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Running totals of normal and attack rows; each batch writes the whole summary row."""
-    run_once(P.dataset_summary(stream).writeStream.outputMode("complete").foreachBatch(changelog_writer(out)),
-             checkpoint)
-    ensure_changelog(stream.sparkSession, out, SUMMARY_OUTPUT)
+    upsert(P.dataset_summary(stream).writeStream.outputMode("complete"), stream.sparkSession, out, checkpoint, [], SUMMARY_OUTPUT)
 
 
 def summary_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, [], SUMMARY_OUTPUT)
+    return current_table(spark, out, SUMMARY_OUTPUT)
 
 
 EDGES_OUTPUT = "host string, service string, weight long, attack_count long"
@@ -110,13 +107,12 @@ EDGES_OUTPUT = "host string, service string, weight long, attack_count long"
 
 def edges(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Host-service edge weights and attack counts; changed edges are upserted
-    through the changelog at ``out``."""
-    run_once(capture_edges(stream).writeStream.outputMode("update").foreachBatch(changelog_writer(out)), checkpoint)
-    ensure_changelog(stream.sparkSession, out, EDGES_OUTPUT)
+    into the table at ``out``."""
+    upsert(capture_edges(stream).writeStream.outputMode("update"), stream.sparkSession, out, checkpoint, ["host", "service"], EDGES_OUTPUT)
 
 
 def edges_table(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark, out, ["host", "service"], EDGES_OUTPUT)
+    return current_table(spark, out, EDGES_OUTPUT)
 
 
 def ingest(lines: DataFrame, out: str, checkpoint: str) -> None:
