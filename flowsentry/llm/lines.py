@@ -225,6 +225,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     pairs = rest.join(placed.toDF("token", "other"), "token").where((F.col("other.at") < F.col("own.at")) & may_match("own", "other"))
     late = matching(pairs.select("own.number", F.col("other.number").alias("earlier")), sets)
     gone = scratch.materialize(settled.unionByName(late).withColumn("gone", F.lit(True)))
+    scratch.drop(shared, found, sets, placed, settled)
 
     known = firsts.select("number", "line", "check", at.alias("first")).join(gone, "number", "left")
     rows = line_identities(keyed).join(known, ["line", "check"])
