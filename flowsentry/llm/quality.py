@@ -31,10 +31,11 @@ class Rule(NamedTuple):
     rejects: Callable[[Mapping[str, Column]], Column]
 
 
+#: Symbols are limited to a tenth of the words, a usual share for prose. One that stands alone is a word too.
 RULES = (
     Rule("too_short", lambda m: m["n_words"] < 50),
     Rule("repeats_itself", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
-    Rule("mostly_symbols", lambda m: m["n_symbols"] > m["n_words"]),
+    Rule("mostly_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
     Rule("single_letters", lambda m: 2 * m["word_chars"] < 3 * m["n_words"]),
     Rule("repeated_lines", lambda m: 5 * m["n_dup_lines"] > 4 * m["n_words"]),
 )

@@ -35,5 +35,14 @@ def test_the_cascade_keeps_what_no_rule_rejects(docs):
     assert {r.name for r in order_rules(docs)} == {r.name for r in RULES}
 
 
+def kept_ids(spark, *texts):
+    return [r.doc_id for r in keep_good_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).orderBy("doc_id").collect()]
+
+
+def test_words_separated_by_symbols_are_rejected(spark):
+    words = [f"word{i}" for i in range(100)]
+    assert kept_ids(spark, " | ".join(words), " ".join(words), " ".join(words[:90]) + " |" * 9, " ".join(words[:80]) + " # * $ % & | < > #") == [1, 2]
+
+
 def test_empty_table(no_docs):
     assert keep_good_documents(no_docs).count() == 0
