@@ -4,7 +4,9 @@ Texts are reduced to their lower-case words. Each license has patterns for its
 name, and each way of citing one (identifier line, notice, grant, address,
 plain mention) turns a name into a rule with its own priority and certainty.
 A rule is tried only if its license's keyword occurs. Where detections overlap,
-one that lies inside another of higher priority is suppressed.
+one that lies inside another of higher priority is suppressed. Within one
+priority the longest name wins, as a short name can be part of another license's;
+of two ways of citing one name, the longer wins.
 """
 
 from __future__ import annotations
@@ -91,8 +93,8 @@ def signatures() -> list[Signature]:
         slug = re.sub(r"[^a-z0-9]+", " ", label)
         for form, priority, score in CITATIONS:
             key = slug.split()[0] if "{slug}" in form else keyword
-            made.append(Signature(label, f" {key}".encode(), re.compile(rf" {form.format(name=name, slug=slug)}(?= )".encode()), priority, score))
-    plain = [Signature(label, f" {words} ".encode(), re.compile(rf" {words}(?= )".encode()), 4, 0.5, True) for label, words in PHRASES]
+            made.append(Signature(label, f" {key}".encode(), re.compile(rf" {form.format(name=f'({name})', slug=f'({slug})')}(?= )".encode()), priority, score))
+    plain = [Signature(label, f" {words} ".encode(), re.compile(rf" ({words})(?= )".encode()), 4, 0.5, True) for label, words in PHRASES]
     return made + plain
 
 
@@ -118,16 +120,22 @@ def detect(text: bytes, rules: Iterable[Signature]) -> tuple[int, list[dict]]:
         if rule.keyword not in present:
             present[rule.keyword] = rule.keyword in line
         if present[rule.keyword]:
-            found += [(m.start(), m.end(), rule) for m in rule.pattern.finditer(line)]
+            found += [(m.start(), m.end(), rule, m.span(1)) for m in rule.pattern.finditer(line)]
     if not found:
         return len(words), []
     spans = np.array([f[:2] for f in found], np.int64)
+    names = np.array([f[3] for f in found], np.int64)
     priority = np.array([f[2].priority for f in found])
     phrase = np.array([f[2].phrase for f in found])
-    dropped = np.zeros(len(found), bool)
-    for p in np.unique(priority)[1:]:
+    widest: dict[tuple, int] = {}
+    for start, _, rule, name in found:
+        widest[rule.priority, name] = min(start, widest.get((rule.priority, name), start))
+    dropped = np.array([start > widest[rule.priority, name] for start, _, rule, name in found])
+    for p in np.unique(priority):
         level = np.flatnonzero((priority == p) & ~phrase)
-        dropped[level] = inside(spans[level], spans[(priority < p) & ~dropped])
+        own = names[level]
+        longer = inside(own - [1, 0], own) | inside(own + [0, 1], own)
+        dropped[level] |= longer | inside(spans[level], spans[(priority < p) & ~dropped])
     spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
     at = np.searchsorted(spaces, spans)
     return len(words), [{"label": f[2].label, "start": a, "end": b, "score": f[2].score, "phrase": f[2].phrase}

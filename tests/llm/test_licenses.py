@@ -25,6 +25,16 @@ def test_a_notice_suppresses_the_name_inside_it():
     assert labels("no notice here") == []
 
 
+def test_a_longer_name_suppresses_the_name_inside_it():
+    assert labels("GNU Lesser General Public License version 3") == [("lgpl-3.0", 0, 7)]
+    assert labels("the GNU Affero General Public License version 3") == [("agpl-3.0", 1, 8)]
+    assert [d["label"] for d in detect(b"GNU Lesser General Public License version 3", signatures())[1] if d["phrase"]] == ["gpl"]
+
+
+def test_both_licenses_of_a_choice_are_found():
+    assert {x[0] for x in labels("You may use it under the MIT License or under the Apache License, Version 2.0.")} == {"mit", "apache-2.0"}
+
+
 def test_hundreds_of_rules_and_an_empty_table(no_docs):
     assert len(signatures()) > 200
     assert find_licenses(no_docs, ["doc_id"]).count() == 0
