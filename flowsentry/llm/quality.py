@@ -37,7 +37,7 @@ RULES = (
     Rule("repeats_itself", lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"]),
     Rule("mostly_symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
     Rule("single_letters", lambda m: 2 * m["word_chars"] < 3 * m["n_words"]),
-    Rule("repeated_lines", lambda m: 5 * m["n_dup_lines"] > 4 * m["n_words"]),
+    Rule("repeated_lines", lambda m: 5 * m["n_dup_lines"] > 4 * m["n_lines"]),
 )
 
 
@@ -67,10 +67,14 @@ def count_repeat_words(words: Column) -> Column:
     return let(words, lambda w: F.when(F.size(w) < 4, 0).otherwise(let(windows(w), lambda s: let(places(s), covered))))
 
 
+def lines_of(text: Column) -> Column:
+    """The lines that have a word."""
+    return F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+
+
 def count_dup_lines(text: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+    return let(lines_of(text), lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
 def measures(text: str = "text") -> dict[str, Column]:
@@ -80,6 +84,7 @@ def measures(text: str = "text") -> dict[str, Column]:
         "n_words": F.size(words_of(t)),
         "word_chars": F.char_length(F.translate(t, BLANKS, "")),
         "n_symbols": F.char_length(t) - F.char_length(F.translate(t, SYMBOLS, "")),
+        "n_lines": F.size(lines_of(t)),
         "n_dup_lines": count_dup_lines(t),
         "n_repeat_words": count_repeat_words(words_of(t)),
     }

@@ -15,18 +15,18 @@ def measured(text):
     runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
     seen = Counter(runs)
     covered = {j for i, r in enumerate(runs) if seen[r] > 1 for j in range(i, i + 3)}
-    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines), len(lines) - len(set(lines)), len(covered)
 
 
 def rejected(text):
-    n, chars, symbols, lines, repeats = measured(text)
-    return any(r.rejects({"n_words": n, "word_chars": chars, "n_symbols": symbols, "n_dup_lines": lines, "n_repeat_words": repeats}) for r in RULES)
+    n, chars, symbols, lines, same, repeats = measured(text)
+    return any(r.rejects({"n_words": n, "word_chars": chars, "n_symbols": symbols, "n_lines": lines, "n_dup_lines": same, "n_repeat_words": repeats}) for r in RULES)
 
 
 def test_measures_and_verdict_equal_plain_python(docs):
     found = measure_documents(docs, keep=["doc_id"])
     want = sorted(((r.doc_id, *measured(r.text), rejected(r.text)) for r in docs.collect()), key=repr)
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     assert rows(found.selectExpr("doc_id", *(f"quality.{n}" for n in names), "quality.rejected_by is not null")) == want
 
 
@@ -44,5 +44,10 @@ def test_words_separated_by_symbols_are_rejected(spark):
     assert kept_ids(spark, " | ".join(words), " ".join(words), " ".join(words[:90]) + " |" * 9, " ".join(words[:80]) + " # * $ % & | < > #") == [1, 2]
 
 
+def test_repeated_lines_are_compared_with_lines(spark):
+    prose = " ".join(f"word{i}" for i in range(100))
+    assert kept_ids(spark, prose + "\nmore" * 12, prose + "\nmore" * 3) == [1]
+
+
 def test_empty_table(no_docs):
     assert keep_good_documents(no_docs).count() == 0
