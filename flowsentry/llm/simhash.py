@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.components import connected
-from flowsentry.llm.textmap import LOWER_BYTES, map_texts, per_worker
+from flowsentry.llm.textmap import LOWER_BYTES, map_texts, per_worker, row_key
 from flowsentry.session import Scratch
 
 #: Generator polynomial of the binary Golay code of 23 bits, and its covering radius.
@@ -95,6 +95,21 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     return homes.join(guests, "anchor").where(near).select("a", "b").distinct()
 
 
+def fingerprints(docs: DataFrame, keep: list[str], shingle: int, text: str) -> DataFrame:
+    """The columns `keep` and made.print, the fingerprint as a signed number."""
+    signed = lambda texts: [np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64).tolist()]
+    return map_texts(docs, text, keep, "made", "print bigint", signed)
+
+
+def first_of_groups(prints: DataFrame, row: str, distance: int, scratch: Scratch) -> DataFrame:
+    """Per fingerprint, the column `first`: the least value of `row` in its group."""
+    nodes = scratch.materialize(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(row).alias("least")))
+    roots = connected(scratch.materialize(links(nodes.select(F.col("node").alias("print")), distance)), scratch)
+    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = grouped.groupBy("root").agg(F.min("least").alias("first"))
+    return grouped.join(least, "root").select(F.col("node").alias("fingerprint"), "first")
+
+
 def group_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, fingerprint (signed 64 bits) and component_id, the smallest doc_id of its group.
 
@@ -104,18 +119,19 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2,
     but name no group; a group of such rows only has a null component_id.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    signed = lambda texts: [np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64).tolist()]
-    prints = map_texts(docs, text, [doc_id], "made", "print bigint", signed)
+    prints = fingerprints(docs, [doc_id], shingle, text)
     prints = scratch.materialize(prints.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col("made.print").alias("fingerprint")))
-    nodes = scratch.materialize(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least")))
-    roots = connected(scratch.materialize(links(nodes.select(F.col("node").alias("print")), distance)), scratch)
-    grouped = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = grouped.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = grouped.join(least, "root").select(F.col("node").alias("fingerprint"), "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = first_of_groups(prints, "doc_id", distance, scratch)
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest id of every group, unchanged. Rows without an id, and all but one of the rows with one id, go."""
-    kept = group_near_duplicates(docs, shingle, distance, doc_id, text).where("doc_id = component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(kept, doc_id, "left_semi").dropDuplicates([doc_id])
+    """One document of every group, unchanged: the one with the smallest id, then text hash. Rows without an id come last."""
+    scratch, key = Scratch(docs.sparkSession, "near-duplicates"), ["__unnamed", "__id", "__hash"]
+    number, digest = F.col(f"`{doc_id}`").cast("bigint"), row_key(doc_id, text)[1]
+    # no part of the key is null, so that the join and the removal of copies share one shuffle
+    keyed = docs.withColumns(dict(zip(key, (number.isNull(), F.coalesce(number, F.lit(0)), digest), strict=True)))
+    prints = fingerprints(keyed, key, shingle, text)
+    prints = scratch.materialize(prints.select(F.struct(*key).alias("row"), F.col("made.print").alias("fingerprint")))
+    kept = first_of_groups(prints, "row", distance, scratch).select("first.*").distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates(key).select(docs.columns)

@@ -38,7 +38,14 @@ def test_groups_equal_brute_force(docs):
     want = sorted(((d, p - (p >> 63 << 64), least.get(root(p))) for d, p in source), key=repr)
     assert rows(group_near_duplicates(docs)) == want
     kept = keep_one_of_each(docs)
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values())) and kept.columns == docs.columns
+    found = {root(fingerprint(r.text)): r.doc_id for r in kept.collect()}
+    assert found == {g: least.get(g) for g in map(root, prints)} and kept.count() == len(found) and kept.columns == docs.columns
+
+
+def test_groups_without_ids_or_with_shared_ids_keep_one_document(spark):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[0]), (None, texts[1]), (5, texts[1]), (5, texts[2]), (5, texts[2])], "doc_id bigint, text string")
+    assert rows(keep_one_of_each(docs)) == sorted([(None, texts[0]), (5, texts[1]), (5, texts[2])], key=repr)
 
 
 @pytest.mark.parametrize("distance", [0, 1, 2])
