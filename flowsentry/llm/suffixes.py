@@ -4,7 +4,7 @@ Every string of `LENGTH` bytes contains a sampled place chosen by its content
 alone, so equal strings are sampled alike wherever they are. A suffix array
 holds the suffixes at sampled places, in order of their first bytes and of a
 hash of their first CORE bytes. Each batch of documents gets its own suffix
-array, which is merge-scanned against the arrays before it: suffixes that agree
+array, which is joined by equality with the arrays before it: suffixes that agree
 over CORE bytes mark possible matches. Arrays of equal size then merge into one
 of twice the size, so a corpus of n batches has at most log n arrays.
 
