@@ -11,8 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.llm import bpe, decontaminate, licenses, lines, packing, quality, secrets, simhash, suffixes, tokenfile
-from flowsentry.session import job_folder
+from flowsentry.llm import bpe, decontaminate, licenses, lines, mixing, packing, quality, secrets, simhash, suffixes, tokenfile
+from flowsentry.llm.order import number_rows
+from flowsentry.session import Scratch, job_folder
 from flowsentry.sources.tables import read_table
 
 ID = "doc_id"
@@ -100,3 +101,17 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it is lines that match an earlier line, and a digest of the rest."""
     cut = lines.remove_repeated_lines(read_table(spark, data_dir, "documents"), keep=[ID])
     return cut.select(ID, "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix of one and a half times the corpus takes, in training order.
+
+    Sources weigh 5, 2 and 1 in turn, in order of their names. The heavy ones grow in the course of training and the light ones fade.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    sources = number_rows(docs.select("source").distinct(), [], [F.col("source").asc_nulls_last()], Scratch(spark, "source-weights"))
+    kinds = F.array(*[F.struct(F.lit(w).alias("weight"), F.array(*map(F.lit, s)).alias("schedule")) for w, s in ((5.0, (1.0, 3.0)), (2.0, (1.0, 1.0)), (1.0, (3.0, 1.0)))])
+    weights = sources.select("source", F.get(kinds, (F.col("at") % 3).cast("int")).alias("kind")).select("source", "kind.*")
+    mixed = mixing.mix_sources(docs, weights, amount=1.5, most=2.0)
+    first = F.get("copies", 0)["position"]
+    return mixed.select(ID, "size", "source_size", "target", "taken", first.alias("position")).orderBy(F.col("position").asc_nulls_last(), ID)
