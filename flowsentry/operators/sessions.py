@@ -149,13 +149,6 @@ def session_trace(df: DataFrame, key: str, order: str, rank: str, *,
     )
 
 
-def final_states(trace: DataFrame, key: str) -> DataFrame:
-    """Last state and strikes per key, and its number of rows (steps)."""
-    last = F.max_by(F.struct("state", "strikes"), F.col("step"))
-    return (trace.groupBy(key).agg(last.alias("_last"), F.max("step").alias("steps"))
-            .select(key, F.col("_last.state").alias("state"), F.col("_last.strikes").alias("strikes"), "steps"))
-
-
 def state_counts(finals: DataFrame) -> DataFrame:
     """Keys per final state, zeros included, and the total."""
     state: Column = F.col("state")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.labels import is_attack
 from flowsentry.operators import sessions as S
 from flowsentry.operators.keys import DEFAULT_BLOCK_WIDTH, surrogate_key, with_position
+from flowsentry.operators.outcomes import final_sessions
 from flowsentry.operators.rules import RuleSet
+from flowsentry.session import Scratch
 from flowsentry.sources.tables import read_capture
 
 SURROGATE_MODULUS = 12000
@@ -32,7 +35,15 @@ def session_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last state, strikes and number of steps of every host."""
-    return S.final_states(session_trace(spark, data_dir), "src_ip")
+    finals = final_sessions(alerts(read_capture(spark, data_dir)), "src_ip", "conn_id", "rank")
+    return finals.select("src_ip", "state", "strikes", "steps")
+
+
+def blocking_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What blocking each host from its first BLOCKED row on would have stopped: attacks, and normal connections lost."""
+    finals = final_sessions(alerts(read_capture(spark, data_dir)), "src_ip", "conn_id", "rank", attack=is_attack())
+    return finals.select("src_ip", F.col("steps").alias("connections"), "blocked_at",
+                         (F.col("attacks") - F.col("attacks_stopped")).alias("attacks_passed"), "attacks_stopped", "normal_stopped")
 
 
 def session_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +74,7 @@ def session_tracking_report(spark: SparkSession, data_dir: str, modulus: int = S
     the first blocked keys with their strikes."""
     rows = alerts(positioned(read_capture(spark, data_dir)))
     rows = rows.select(surrogate_key("row_id", SESSION_PREFIX, modulus).alias("key"), "row_id", "rank")
-    finals = S.final_states(S.session_trace(rows, "key", "row_id", "rank"), "key").cache()
+    finals = Scratch(spark, "session-report").materialize(final_sessions(rows, "key", "row_id", "rank").select("key", "state", "strikes"))
     summary = S.state_counts(finals).select(
         F.lit("summary").alias("kind"), F.lit(None).cast("string").alias("key"),
         F.lit(None).cast("int").alias("strikes"), "normal", "suspicious", "blocked", "total")

@@ -18,22 +18,23 @@ from flowsentry.session import job_folder, path_status
 from flowsentry.sources.tables import CAPTURE_LINES, TRAIN_CAPTURE, table_path
 from flowsentry.streaming import queries as Q
 
-FILES_PER_TRIGGER = 1
+#: Size of the files that one micro-batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 32 << 30
 
 
-def _stream(spark: SparkSession, schema, folder: str, pattern: str) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+def _stream(spark: SparkSession, schema, folder: str, pattern: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
             .option("pathGlobFilter", pattern).parquet(folder))
 
 
-def capture_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
+def capture_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Capture files of a folder matching ``pattern``, read as a stream with the fixed schema."""
-    return _stream(spark, CAPTURE_SCHEMA, folder, pattern)
+    return _stream(spark, CAPTURE_SCHEMA, folder, pattern, batch_bytes)
 
 
-def lines_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
+def lines_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Raw capture-line files of a folder, read as a stream."""
-    return _stream(spark, LINES_SCHEMA, folder, pattern)
+    return _stream(spark, LINES_SCHEMA, folder, pattern, batch_bytes)
 
 
 def _table_stream(spark: SparkSession, schema, data_dir: str, name: str) -> DataFrame:

@@ -9,16 +9,13 @@ sink is exactly-once across restarts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from flowsentry.operators import profile as P
+from flowsentry.operators.outcomes import session_outcomes, session_runs
 from flowsentry.operators.rules import RuleSet
-from flowsentry.operators.sessions import CRITICAL_RANK, MAX_STRIKES, RECOVERY_ROWS
 from flowsentry.plans.graph_jobs import capture_edges
 from flowsentry.schema import RECORD_COLUMNS
 from flowsentry.sources import text as X
@@ -35,58 +32,43 @@ def alerts(stream: DataFrame, out: str, checkpoint: str) -> None:
     run_once(flagged.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
 
 
-SESSION_OUTPUT = "src_ip string, state string, strikes int, steps long, late_rows long"
-SESSION_STATE = "state string, strikes int, streak int, last_seq long, steps long, late long"
-
-
-def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one key's new rows, in conn_id order, to its stored session."""
-    if state.exists:
-        st, strikes, streak, last_seq, steps, late = state.get
-    else:
-        st, strikes, streak, last_seq, steps, late = "NORMAL", 0, 0, None, 0, 0
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("conn_id", kind="mergesort")
-    for seq, rank in zip(rows["conn_id"].tolist(), rows["rank"].tolist()):
-        if last_seq is not None and seq < last_seq:
-            late += 1
-            continue
-        last_seq = seq
-        steps += 1
-        if st == "BLOCKED":
-            continue
-        alert = rank is not None and not pd.isna(rank)
-        if alert and int(rank) >= CRITICAL_RANK:
-            st = "BLOCKED"
-        elif alert:
-            streak, strikes = 0, strikes + 1
-            st = "BLOCKED" if strikes >= MAX_STRIKES else "SUSPICIOUS"
-        elif st == "SUSPICIOUS":
-            streak += 1
-            if streak >= RECOVERY_ROWS:
-                st, strikes, streak = "NORMAL", 0, 0
-    state.update((st, strikes, streak, last_seq, steps, late))
-    yield pd.DataFrame({"src_ip": [key[0]], "state": [st], "strikes": [strikes], "steps": [steps],
-                        "late_rows": [late]})
+SESSION_OUTPUT = "src_ip string, state string, strikes int, steps long, late_rows long, code int, last_id long"
+
+
+def advance_sessions(rows: DataFrame, before: DataFrame) -> DataFrame:
+    """The sessions of all hosts in `rows` (src_ip, conn_id, rank), after these rows follow on the table `before`.
+
+    A row older than the newest one already applied for its host is late: it is counted and does not change the state.
+    """
+    known = before.select(F.col("src_ip").alias("of"), "state", "strikes", "steps", "late_rows", "code", "last_id")
+    late = F.coalesce(F.col("conn_id") < F.col("last_id"), F.lit(False))
+    rows = rows.join(known.select("of", "last_id"), F.col("src_ip") == F.col("of"), "left")
+    hosts = rows.groupBy("src_ip").agg(F.count_if(late).alias("new_late"), F.max("conn_id").alias("newest"))
+    hosts = hosts.join(known, F.col("src_ip") == F.col("of"), "left")
+    runs = session_runs(rows.where(~late), "src_ip", "conn_id", "rank", resumed=True)
+    runs = runs.join(known.select("of", "code"), F.col("key") == F.col("of"), "left")
+    ends = session_outcomes(runs, "host", F.coalesce(F.first("code"), F.lit(0)))
+    ends = ends.select("host", *[F.col(c).alias(f"new_{c}") for c in ("state", "strikes", "steps", "code")])
+    newer = lambda c: F.coalesce(f"new_{c}", c).alias(c)
+    total = lambda c: (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"new_{c}"), F.lit(0))).alias(c)
+    return hosts.withColumnRenamed("new_late", "new_late_rows").join(ends, F.col("src_ip") == F.col("host"), "left").select(
+        "src_ip", newer("state"), newer("strikes"), total("steps"), total("late_rows"), newer("code"), F.greatest("last_id", "newest").alias("last_id"))
 
 
 def sessions(stream: DataFrame, out: str, checkpoint: str) -> None:
     """Advance each host's session state with its new connections; the
     table at ``out`` keeps the latest state of each host.
 
-    Rules run before the exchange, so only (host, conn_id, rank) crosses it.
-    A row older than the newest conn_id already applied for its host is late:
-    it is counted and does not change the state. State has no timeout, since
-    BLOCKED is permanent; it grows with the number of hosts.
+    Rules run before the exchange, so only (host, conn_id, rank) crosses it,
+    and a busy host's rows are reduced to transitions by several tasks. The
+    table grows with the number of hosts, since BLOCKED is permanent.
     """
-    rows = (stream.filter(F.col("src_ip").isNotNull())
-            .select("src_ip", "conn_id", RuleSet().max_rank().alias("rank")))
-    updated = rows.groupBy("src_ip").applyInPandasWithState(
-        _advance, SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
-    upsert(updated.writeStream.outputMode("update"), stream.sparkSession, out, checkpoint, ["src_ip"], SESSION_OUTPUT)
+    rows = stream.filter(F.col("src_ip").isNotNull()).select("src_ip", "conn_id", RuleSet().max_rank().alias("rank"))
+    upsert(rows.writeStream, stream.sparkSession, out, checkpoint, ["src_ip"], SESSION_OUTPUT, advance_sessions)
 
 
 def session_table(spark: SparkSession, out: str) -> DataFrame:
-    return current_table(spark, out, SESSION_OUTPUT)
+    return current_table(spark, out, SESSION_OUTPUT).drop("code", "last_id")
 
 
 SUMMARY_OUTPUT = ("total long, unlabelled long, normal long, attacks long, normal_pct double, attack_pct double, "
