@@ -2,9 +2,9 @@
 
 A DataFrame has no order, so positions are computed from an order column.
 The global position uses a two-level prefix sum: rows are cut into blocks of
-``block_width`` consecutive order values, blocks are counted, the small block
-table gets a running offset, and each row adds its rank inside its block.
-Every task sees at most one block, so no task ever holds the whole table.
+``block_width`` consecutive order values, blocks are counted, the block table
+gets a running offset, and each row adds its rank inside its block. Every task
+sees one block or one part of the block table, never all of either.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsentry.session import Scratch
+
 DEFAULT_BLOCK_WIDTH = 1 << 22
 MAX_BROADCAST_ROWS = 2_000_000
 
@@ -30,6 +32,20 @@ def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inne
     return big.join(small, on, how)
 
 
+def sum_before(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """A table, written once, with the sum of ``value`` over all rows that come before in ``order``.
+
+    Each range partition is summed by itself; only the sums of whole
+    partitions are added up in one task.
+    """
+    rows = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    rows = Scratch(df.sparkSession, "sums").materialize(rows)
+    before = lambda w: F.coalesce(F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = rows.groupBy("_part").agg(F.sum(value).alias("_v")).select("_part", before(Window.orderBy("_part")).alias("_start"))
+    inside = rows.withColumn("_v", F.col(value)).withColumn("_inside", before(Window.partitionBy("_part").orderBy(*order)))
+    return inside.join(F.broadcast(parts), "_part").withColumn(name, F.col("_start") + F.col("_inside")).drop("_part", "_v", "_start", "_inside")
+
+
 def with_position(df: DataFrame, order: str, name: str = "row_id",
                   block_width: int = DEFAULT_BLOCK_WIDTH, tiebreak: list[str] | None = None,
                   leading: list[str] | None = None) -> DataFrame:
@@ -40,11 +56,7 @@ def with_position(df: DataFrame, order: str, name: str = "row_id",
     ordering = [F.col(c) for c in lead] + [F.col(order)] + [F.col(c) for c in (tiebreak or [])]
     keys = lead + ["_blk"]
     blocked = df.withColumn("_blk", block_of(order, block_width))
-    offsets = (blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .drop("_n"))
+    offsets = sum_before(blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")), keys, "_n", "_offset").drop("_n")
     ranked = blocked.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering)))
     return (join_small(ranked, offsets, keys)
             .withColumn(name, (F.col("_offset") + F.col("_rn") - F.lit(1)).cast("long"))

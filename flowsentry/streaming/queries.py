@@ -19,6 +19,7 @@ from flowsentry.operators.rules import RuleSet
 from flowsentry.plans.graph_jobs import capture_edges
 from flowsentry.schema import RECORD_COLUMNS
 from flowsentry.sources import text as X
+from flowsentry.sources.files import number_lines
 from flowsentry.streaming.sinks import current_table, run_once, upsert
 
 ALERT_COLUMNS = ["conn_id", "ts", "src_ip", "triggered", "max_severity"]
@@ -100,15 +101,29 @@ def edges_table(spark: SparkSession, out: str) -> DataFrame:
 def ingest(lines: DataFrame, out: str, checkpoint: str) -> None:
     """Parse and validate capture lines as they arrive: typed rows go to
     ``out/connections`` and rejects to ``out/quarantine``, per batch."""
-    rows_path = os.path.join(out, "connections")
-    bad_path = os.path.join(out, "quarantine")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = X.parse_lines(batch).persist()
-        X.accepted(parsed).select("file", "line_no", *RECORD_COLUMNS).write.mode("overwrite").parquet(
-            os.path.join(rows_path, f"batch_id={batch_id}"))
-        X.rejected(parsed, ["file", "line_no", "text"]).write.mode("overwrite").parquet(
-            os.path.join(bad_path, f"batch_id={batch_id}"))
-        parsed.unpersist()
+        write_parsed(batch, out, batch_id)
 
     run_once(lines.writeStream.foreachBatch(write), checkpoint)
+
+
+def write_parsed(lines: DataFrame, out: str, batch_id: int) -> None:
+    """Parse lines and write them as this batch's part of the two tables; a replayed batch replaces its part."""
+    parsed = X.parse_lines(lines).persist()
+    folder = lambda name: os.path.join(out, name, f"batch_id={batch_id}")
+    X.accepted(parsed).select("file", "line_no", *RECORD_COLUMNS).write.mode("overwrite").parquet(folder("connections"))
+    X.rejected(parsed, ["file", "line_no", "text"]).write.mode("overwrite").parquet(folder("quarantine"))
+    parsed.unpersist()
+
+
+def ingest_files(files: DataFrame, out: str, checkpoint: str) -> None:
+    """Load capture text files of ``files.text_stream`` as they arrive, each once, into the tables of ``ingest``.
+
+    A micro-batch holds whole files, so its lines are numbered as in a batch read.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_parsed(number_lines(batch), out, batch_id)
+
+    run_once(files.writeStream.foreachBatch(write), checkpoint)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from flowsentry.operators.keys import with_position
-from flowsentry.plans.ingest_jobs import load_lines
+from flowsentry.plans.ingest_jobs import load_folder, load_lines
 from flowsentry.sources import text as X
-from flowsentry.sources.files import read_text_files
+from flowsentry.sources.files import read_text_files, text_stream
+from flowsentry.streaming.queries import ingest_files
 
 # A made-up connection line that triggers no rule.
 BASE = "0,tcp,http,SF,200,900,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,2,2,0,0,0,0,1.0,0,0,0,0,0,0,0,0,0,0,0,0,normal,20"
@@ -90,3 +91,31 @@ def test_text_files_are_numbered_across_splits_and_load(spark, tmp_path):
             load_lines(lines, str(tmp_path / "strict"), strict=True)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_folder_files_load_whole_or_not_at_all(spark, tmp_path):
+    source = tmp_path / "raw"
+    source.mkdir()
+    texts = {"a.txt": [BASE, "", BASE], "b.txt": [BASE, " ", " short,line ", BASE, "another,one"], "c.txt": ["", " "], "d.txt": [BASE]}
+    for name, lines in texts.items():
+        (source / name).write_text("\r\n".join(lines) + "\n")
+    report = load_folder(spark, str(source), str(tmp_path / "out"))
+    got = sorted((r.file.rsplit("/", 1)[1], *r[1:]) for r in report.collect())
+    assert got == [("a.txt", True, 2, None, None, None), ("b.txt", False, 1, 3, "short,line", "too_few_fields"),
+                   ("c.txt", True, 0, None, None, None), ("d.txt", True, 1, None, None, None)]
+    rows = spark.read.parquet(str(tmp_path / "out" / "connections")).orderBy("row_id").collect()
+    assert [(r.row_id, r.file[-5:], r.line_no) for r in rows] == [(0, "a.txt", 1), (1, "a.txt", 3), (2, "d.txt", 1)]
+    with pytest.raises(ValueError, match="b.txt, line 3: too_few_fields: short,line"):
+        load_folder(spark, str(source), str(tmp_path / "strict"), strict=True)
+
+
+def test_text_files_are_streamed_once(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    for name, lines in (("b.txt", ["", BASE, "bad"]), ("a.txt", [BASE, BASE]), (None, [])):
+        if name:
+            (inbox / name).write_text("".join(line + "\n" for line in lines))
+        ingest_files(text_stream(spark, str(inbox), batch_bytes=1), out, str(tmp_path / "checkpoint"))
+    rows = spark.read.parquet(out + "/connections").collect()
+    assert sorted((r.file[-5:], r.line_no, r.src_bytes) for r in rows) == [("a.txt", 1, 200), ("a.txt", 2, 200), ("b.txt", 2, 200)]
+    assert [(r.file[-5:], r.line_no, r.text) for r in spark.read.parquet(out + "/quarantine").collect()] == [("b.txt", 3, "bad")]
