@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsentry.functions.features import CATEGORICAL_FEATURES, feature_value
 from flowsentry.functions.labels import FAMILIES, attack_family, clean_label, is_attack
 from flowsentry.schema import IDENTITY_COLUMNS
 
@@ -114,3 +115,36 @@ def approx_distinct_per(df: DataFrame, key: str, value: str, rsd: float = 0.01)
     """HyperLogLog++ estimate of distinct ``value`` per ``key``, at least 1."""
     return (df.groupBy(key)
             .agg(F.greatest(F.approx_count_distinct(value, rsd), F.lit(1)).cast("long").alias("approx")))
+
+
+def count_matches(test: DataFrame, train: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS, name: str = "train_matches") -> DataFrame:
+    """``test`` with the number of ``train`` rows that are equal to each row in ``columns``.
+
+    Labels are compared in their clean form; null equals null and NaN equals
+    NaN. ``train`` is counted first, so a frequent record meets one row.
+    """
+    value = lambda c: clean_label(c) if c == "label" else F.col(c)
+    counted = train.groupBy(*[value(c).alias(f"_{c}") for c in columns]).agg(F.count(F.lit(1)).alias(name))
+    same = F.lit(True)
+    for c in columns:
+        same &= value(c).eqNullSafe(F.col(f"_{c}"))
+    return test.join(counted, same, "left").withColumn(name, F.coalesce(name, F.lit(0))).select(*test.columns, name)
+
+
+def value_drift(test: DataFrame, train: DataFrame, group: Column, name: str, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """How far the values of each feature in each group of ``test`` are from those in all of ``train``.
+
+    ``distance`` is half the sum of the differences between each value's two
+    shares, from 0 (the same) to 1 (nothing in common, also if ``train`` is
+    empty). ``new_records`` counts rows whose value ``train`` never has.
+    """
+    shares = lambda rows, keys: rows.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "share", F.col("n") / F.sum("n").over(Window.partitionBy(*keys, "feature")))
+    long = lambda df, keys: df.select(*keys, *[feature_value(f).alias(f) for f in features]).unpivot([name] if keys else [], list(features), "feature", "value")
+    known = shares(long(train, []), []).select(F.col("feature").alias("_feature"), F.col("value").alias("_value"), F.col("share").alias("_share"))
+    found = shares(long(test, [group.alias(name)]), [name]).join(known, (F.col("feature") == F.col("_feature")) & F.col("value").eqNullSafe(F.col("_value")), "left")
+    was = F.coalesce("_share", F.lit(0.0))
+    # values that a group lacks add their whole share of train
+    distance = (F.sum(F.abs(F.col("share") - was)) + 1 - F.sum(was)) / 2
+    return found.groupBy(name, "feature").agg(F.sum("n").alias("records"), F.greatest(distance, F.lit(0.0)).alias("distance"),
+                                              F.coalesce(F.sum(F.when(F.col("_feature").isNull(), F.col("n"))), F.lit(0)).alias("new_records"))

@@ -110,7 +110,7 @@ def brute_force(min_failed: int = 3) -> Rule:
 def root_compromise(root_ops_over: int = 0) -> Rule:
     return Rule(
         "R04_ROOT_COMPROMISE", "root shell, or root operations after login",
-        F.coalesce(F.col("root_shell"), F.lit(False))
+        F.col("root_shell")
         | ((F.col("num_root") > F.lit(root_ops_over)) & F.col("logged_in")),
         "CRITICAL",
     )

@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsentry.operators.keys import with_position
+
 # Connection status flags that count as SYN errors, and as rejections.
 SYN_ERROR_FLAGS = ["S0", "S1", "S2", "S3"]
 REJECT_FLAGS = ["REJ"]
@@ -146,6 +148,43 @@ def host_features(df: DataFrame, position: str, *, id_col: str = "conn_id", host
     )
 
 
+def recent_counts(df: DataFrame, order: str, group: list[str], counted: dict[str, list[str]], window_rows: int = HOST_WINDOW_ROWS,
+                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """``df`` with, for each name in ``counted``, how many of the row itself and the ``window_rows - 1`` before it
+    in its group have the row's values in the named columns.
+
+    Rows need a value in each ``group`` column. A null in a counted column
+    matches nothing and gives null.
+    """
+    out = with_position(df, order, "_at", leading=group)
+    for name, columns in counted.items():
+        out = range_sums(out, group + columns, "_at", {}, "_recent_", window_rows - 1, bucket_rows).withColumnRenamed("_recent_n", name)
+    return out.drop("_at")
+
+
+def host_service_spread(df: DataFrame, window_rows: int = HOST_WINDOW_ROWS) -> DataFrame:
+    """Per connection, the share of its service's latest connections that went to other hosts, and how many these are.
+
+    Connections without a destination are in no frame and get nulls.
+    """
+    known = df.where("dst_ip is not null").select("conn_id", "service", "dst_ip")
+    counts = recent_counts(known, "conn_id", ["service"], {"srv_frame": [], "_same": ["dst_ip"]}, window_rows)
+    spread = counts.select("conn_id", "srv_frame", (F.lit(1.0) - _share("_same", "srv_frame")).alias("dst_host_srv_diff_host_rate"))
+    return spread.unionByName(df.where("dst_ip is null").select("conn_id"), allowMissingColumns=True)
+
+
+def host_port_reuse(df: DataFrame, capture: str, window_rows: int = HOST_WINDOW_ROWS) -> DataFrame:
+    """Per connection, the share of those to its service, among the latest to its destination, that came from its source port.
+
+    ``capture`` keeps the rows of several captures apart. Connections without a
+    known port count, but match none and get null.
+    """
+    known = df.where("dst_ip is not null").select(capture, "conn_id", "dst_ip", "service", "src_port")
+    counts = recent_counts(known, "conn_id", [capture, "dst_ip"], {"_group": ["service"], "_port": ["service", "src_port"]}, window_rows)
+    reuse = counts.select(capture, "conn_id", _share("_port", "_group").alias("dst_host_same_src_port_rate"))
+    return reuse.unionByName(df.where("dst_ip is null").select(capture, "conn_id"), allowMissingColumns=True)
+
+
 TWO_SECOND_FEATURES = ["count", "srv_count", "serror_rate", "srv_serror_rate", "rerror_rate", "srv_rerror_rate",
                        "same_srv_rate", "diff_srv_rate", "srv_diff_host_rate"]
 HOST_WINDOW_FEATURES = ["dst_host_count", "dst_host_srv_count", "dst_host_same_srv_rate", "dst_host_diff_srv_rate",

@@ -115,6 +115,15 @@ def mlp_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return epochs.unionByName(final)
 
 
+DETECTORS = ["rules", "bayes", "network"]
+
+
+def _verdicts(scored: DataFrame, *keep: Column) -> DataFrame:
+    """Whether the default rules, the Bayes prediction and the network's probability call each row an attack."""
+    return scored.select(*keep, RuleSet().any_match().alias("rules"), F.coalesce(F.col("predicted") == F.lit("attack"), F.lit(False)).alias("bayes"),
+                         M.is_attack("probability").alias("network"))
+
+
 def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit Bayes and the network on the training capture, then score rules,
     Bayes and the network on the test capture in one pass."""
@@ -123,12 +132,7 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     net, _ = M.fit(training_rows(train))
     test = read_capture(spark, data_dir, TEST_CAPTURE).filter(F.col("label").isNotNull())
     scored = M.score(bayes.predict(with_features(test)), net)
-    verdicts = scored.select(
-        is_attack("label").alias("actual"),
-        RuleSet().any_match().alias("rules"),
-        (F.col("predicted") == F.lit("attack")).alias("bayes"),
-        M.is_attack("probability").alias("network"))
-    long = verdicts.unpivot(["actual"], ["rules", "bayes", "network"], "model", "pred")
+    long = _verdicts(scored, is_attack("label").alias("actual")).unpivot(["actual"], DETECTORS, "model", "pred")
     counts = C.confusion_matrix(long, F.col("pred"), F.col("actual"), ["model"])
     # a detector without a scored row still has its line
     models = spark.createDataFrame([("rules",), ("bayes",), ("network",)], "model string")
@@ -143,12 +147,8 @@ def _recall_by(spark: SparkSession, data_dir: str, attacks: DataFrame, group: Co
     model and the given network, all scored in one pass."""
     bayes = B.NaiveBayesModel(read_table(spark, data_dir, BAYES_COUNTS))
     scored = M.score(bayes.predict(with_features(attacks)), _given_network(spark, data_dir))
-    verdicts = scored.select(
-        group.alias(name),
-        RuleSet().any_match().alias("rules"),
-        F.coalesce(F.col("predicted") == F.lit("attack"), F.lit(False)).alias("bayes"),
-        M.is_attack("probability").alias("network"))
-    long = verdicts.unpivot([name], ["rules", "bayes", "network"], "detector", "caught")
+    verdicts = _verdicts(scored, group.alias(name))
+    long = verdicts.unpivot([name], DETECTORS, "detector", "caught")
     return (long.groupBy("detector", name)
             .agg(F.count(F.lit(1)).alias("attacks"), F.count_if(F.col("caught")).alias("detected"))
             .withColumn("recall", F.col("detected") / F.col("attacks")))
@@ -175,3 +175,14 @@ def unseen_attack_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     attacks = join_small(attacks, seen, ["_name"], "left")
     names = F.when(F.coalesce(F.col("_seen"), F.lit(False)), F.lit("seen")).otherwise(F.lit("unseen"))
     return _recall_by(spark, data_dir, attacks, names, "names")
+
+
+def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attacks and normal rows of the test capture for each combination of verdicts by the rules, Naive Bayes (trained on
+    the training capture) and the given network."""
+    bayes = B.NaiveBayesModel(save_counts(B.fit_counts(read_capture(spark, data_dir), attack_class("label"))))
+    test = read_capture(spark, data_dir, TEST_CAPTURE).filter(F.col("label").isNotNull())
+    verdicts = _verdicts(M.score(bayes.predict(with_features(test)), _given_network(spark, data_dir)), is_attack("label").alias("actual"))
+    counts = verdicts.groupBy(*DETECTORS).agg(F.count_if("actual").alias("attacks"), F.count_if(~F.col("actual")).alias("normals"))
+    every = spark.range(8).select(*[(F.col("id").bitwiseAND(1 << i) > 0).alias(d) for i, d in enumerate(DETECTORS)])
+    return every.join(counts, DETECTORS, "left").fillna(0, ["attacks", "normals"])

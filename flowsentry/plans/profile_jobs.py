@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions import features as X
 from flowsentry.functions.labels import attack_class, attack_family, attack_target, clean_label, is_attack
 from flowsentry.operators import profile as P
+from flowsentry.session import job_folder
 from flowsentry.sources.tables import TEST_CAPTURE, TRAIN_CAPTURE, read_capture
 
 
@@ -112,3 +114,17 @@ def approx_service_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01)
                  F.approx_count_distinct("src_ip", rsd).alias("approx_hosts"),
                  F.count_if(is_attack("label")).alias("attacks"))
             .select("service", "rows", "approx_hosts", (F.col("attacks") / F.col("rows")).alias("attack_share")))
+
+
+def holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per test record, how many training records are equal to it; writes the test capture without those that have one."""
+    train, test = (P.dedupe(read_capture(spark, data_dir, name)) for name in (TRAIN_CAPTURE, TEST_CAPTURE))
+    found = P.count_matches(test, train)
+    found.where("train_matches = 0").drop("train_matches").write.mode("error").parquet(os.path.join(job_folder(spark, "clean-test-capture"), "holdout_log.parquet"))
+    return found.select("conn_id", "train_matches")
+
+
+def capture_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the test capture and Naive Bayes feature, the distance of its values from the training capture's."""
+    train, test = (P.dedupe(read_capture(spark, data_dir, name)) for name in (TRAIN_CAPTURE, TEST_CAPTURE))
+    return P.value_drift(test, train, F.to_date("ts"), "day")

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import attack_family, is_attack
+from flowsentry.operators import profile as P
 from flowsentry.operators import rules as R
 from flowsentry.operators.evaluation import confusion_aggs, metric_columns
+from flowsentry.operators.timelines import group_by_gaps, latest_before
 from flowsentry.sources.tables import TEST_CAPTURE, TRAIN_CAPTURE, read_capture
 
 
@@ -207,3 +209,27 @@ def alert_timeline(spark: SparkSession, data_dir: str, width: str = "1 hour") ->
                  F.count_if(F.col("_attack")).alias("attacks"), F.max("_rank").alias("_rank"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "connections",
                     "alerts", "attacks", R.severity_name(F.col("_rank")).alias("max_severity")))
+
+
+def attack_incidents(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Each source host's alerts grouped into incidents, which end when no alert follows for ``gap_minutes`` of event time:
+    targets, services, rules and highest severity of each."""
+    rs = R.RuleSet()
+    mask = sum((F.when(r.matches(), 1 << i).otherwise(0) for i, r in enumerate(rs.rules)), F.lit(0))
+    alerts = rs.suspicious(read_capture(spark, data_dir)).where("src_ip is not null").select(
+        "conn_id", "src_ip", "ts", F.col("dst_ip").alias("targets"), F.col("service").alias("services"), mask.alias("mask"), rs.max_rank().alias("rank"))
+    found = group_by_gaps(P.dedupe(alerts), "src_ip", "ts", gap_minutes, ["targets", "services"], {"mask": F.bit_or, "rank": F.max})
+    rules = F.array_compact(F.array(*[F.when(F.col("mask").bitwiseAND(1 << i) > 0, r.id) for i, r in enumerate(rs.rules)]))
+    return found.select("src_ip", F.col("start").alias("start_ts"), F.col("end").alias("end_ts"), F.col("rows").alias("alerts"), "targets", "services",
+                        rules.alias("rules"), R.severity_name(F.col("rank")).alias("max_severity"))
+
+
+def staged_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root actions on a machine after a failed login there, after a scan by the same source host: the times of all three stages."""
+    stages = {"scan": R.port_scan(), "login": R.brute_force(), "root": R.root_compromise()}
+    rows = R.RuleSet(list(stages.values())).suspicious(read_capture(spark, data_dir)).where("src_ip is not null")
+    rows = P.dedupe(rows.select("conn_id", "src_ip", "dst_ip", "ts", *[r.matches().alias(n) for n, r in stages.items()]))
+    logins = latest_before(rows.where("login").select("src_ip", "dst_ip", "ts"), rows.where("scan"), ["src_ip"], "ts", "scan")
+    logins = logins.where("scan is not null and dst_ip is not null").select("src_ip", "dst_ip", "ts", F.col("scan.ts").alias("scan_ts"))
+    roots = latest_before(rows.where("root and dst_ip is not null").select("conn_id", "src_ip", "dst_ip", "ts"), logins, ["src_ip", "dst_ip"], "ts", "login", ["scan_ts"])
+    return roots.where("login is not null").select("conn_id", "src_ip", "dst_ip", "login.scan_ts", F.col("login.ts").alias("login_ts"), F.col("ts").alias("root_ts"))

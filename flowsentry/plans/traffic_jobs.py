@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.operators import profile as P
+from flowsentry.operators import traffic as T
 from flowsentry.operators.keys import with_position
 from flowsentry.operators.traffic import (HOST_WINDOW_FEATURES, TWO_SECOND_FEATURES, feature_drift, host_features,
                                           traffic_features)
 from flowsentry.session import checkpoint_root
-from flowsentry.sources.tables import read_capture
+from flowsentry.sources.tables import TEST_CAPTURE, TRAIN_CAPTURE, read_capture, read_table
 
 
 def traffic_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,20 @@ def host_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return host_features(with_position(rows, "conn_id", "arrival"), "arrival")
 
 
+def host_service_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every training connection, the share of the service's last 100 connections that went to other hosts."""
+    return T.host_service_spread(P.dedupe(read_capture(spark, data_dir)))
+
+
+def host_port_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every connection of both captures, the share of recent connections to the host's service from the same source port."""
+    rows = []
+    for capture, name, ports in (("train", TRAIN_CAPTURE, "conn_ports"), ("test", TEST_CAPTURE, "holdout_ports")):
+        known = P.dedupe(read_capture(spark, data_dir, name)).select(F.lit(capture).alias("capture"), "conn_id", "dst_ip", "service")
+        rows.append(known.join(read_table(spark, data_dir, ports), "conn_id", "left"))
+    return T.host_port_reuse(rows[0].unionByName(rows[1]), "capture")
+
+
 def traffic_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the training capture's recorded window attributes are from the
     ones recomputed from event times and arrival order: per feature, rows

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["conn_log", "holdout_log", "conn_lines", "nn_layers", "nb_counts"]
+TABLES = ["conn_log", "holdout_log", "conn_ports", "holdout_ports", "conn_lines", "nn_layers", "nb_counts"]
 
 
 def _norm(v):

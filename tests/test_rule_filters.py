@@ -16,6 +16,12 @@ def test_conditions_are_pushed_to_the_scan(spark, sf0001, capsys):
         assert f"GreaterThan({column}" in pushed or f"GreaterThanOrEqual({column}" in pushed
 
 
+def test_sets_of_rules_are_pushed_to_the_scan(spark, sf0001, capsys):
+    for job in (rule_jobs.detect_root_compromise, rule_jobs.rule_or, rule_jobs.flag_suspicious):
+        job(spark, sf0001).explain("formatted")
+        assert "root_shell" in next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+
+
 def test_thresholds_can_be_given(spark, sf0001):
     few, many = (rule_jobs.detect_syn_flood(spark, sf0001, count_over=n).count() for n in (400, 10))
     assert few < many
