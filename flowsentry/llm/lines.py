@@ -58,47 +58,61 @@ class Lines(NamedTuple):
     words: np.ndarray
 
 
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `n` or more powers of the byte step, and of its inverse. Only the tables for usual chunks are kept."""
+    make = lambda size: (powers(BYTE_STEP, size), powers(pow(BYTE_STEP, -1, 1 << 64), size))
+    return make(n) if n > 2 * CHUNK_BYTES else per_worker("line-powers", lambda: make(2 * CHUNK_BYTES))
+
+
 def read_lines(texts: Sequence[bytes]) -> Lines:
     """Find and hash all words at once: a word's hash is a difference of running sums over the bytes."""
     data = np.frombuffer(b"\n".join([*texts, b""]).translate(LINE_BYTES), np.uint8)
-    size = max(len(data), CHUNK_BYTES * 2)
-    step, back = per_worker(f"powers:{size}", lambda: (powers(BYTE_STEP, size), powers(pow(BYTE_STEP, -1, 1 << 64), size)))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(data * step[:len(data)], dtype=np.uint64)))
-    letter = np.concatenate(([False], data > 32, [False]))
-    edges = np.flatnonzero(letter[1:] != letter[:-1])
+    step, back = power_tables(len(data))
+    sums = np.multiply(data, step[:len(data)], dtype=np.uint64)
+    np.cumsum(sums, out=sums)
+    letter = data > 32
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    edges = np.concatenate(([0], edges)) if letter[:1].any() else edges
     begin, end = edges[::2], edges[1::2]
-    words = mixed((sums[end] - sums[begin]) * back[begin] + (end - begin).astype(np.uint64))
+    before = sums[begin - 1]
+    before[begin == 0] = 0
+    words = mixed((sums[end - 1] - before) * back[begin] + (end - begin).astype(np.uint64))
     newlines = np.flatnonzero(data == 10)
-    line = np.searchsorted(newlines, begin)
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    line = line[first]
+    last = np.searchsorted(begin, newlines)  # words up to each line's end
+    count = np.diff(last, prepend=0)
+    line = np.flatnonzero(count)
+    count, last = count[line], last[line]
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
     starts = np.concatenate(([0], newlines + 1))[line]
     text = np.searchsorted(offsets, starts, side="right") - 1
     ends = np.minimum(newlines[line] + 1, offsets[text + 1] - 1)
-    return Lines(text, starts - offsets[text], ends - offsets[text], first, np.diff(first, append=len(words)), words)
+    return Lines(text, starts - offsets[text], ends - offsets[text], last - count, count, words)
 
 
 def tokens_of(lines: Lines, rarity: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """(line number, token) of all tokens. With `rarity`, each line's distinct tokens, the rarest first."""
-    line = np.repeat(np.arange(len(lines.first)), lines.count)
-    left = lines.first[line] + lines.count[line] - np.arange(len(line))  # words from here to the line's end
-    token = np.zeros(len(line), np.uint64)
+    token, runs = np.zeros(len(lines.words), np.uint64), max(len(lines.words) - WORDS + 1, 0)
     for k in range(WORDS):
-        here = np.flatnonzero(left > k)
-        token[here] = token[here] * np.uint64(WORD_STEP) + lines.words[here + k]
-    whole = left >= WORDS
-    whole[lines.first] = True
-    line, token = line[whole], mixed(token[whole])
+        token[:runs] = token[:runs] * np.uint64(WORD_STEP) + lines.words[k:k + runs]
+    for n in range(1, WORDS):  # lines of fewer words
+        first = lines.first[lines.count == n]
+        token[first] = 0
+        for k in range(n):
+            token[first] = token[first] * np.uint64(WORD_STEP) + lines.words[first + k]
+    own = np.maximum(lines.count - WORDS + 1, 1)
+    line = np.repeat(np.arange(len(own)), own)
+    token = mixed(token[np.arange(len(line)) + np.repeat(lines.first - np.cumsum(own) + own, own)])
     if rarity is None:
         return line, token
     # a token's number begins with how common it is, so that numbers order tokens by rarity
-    token = (rarity[token >> np.uint64(48)] << np.uint64(55) | token >> np.uint64(9)).view(np.int64)
-    order = np.lexsort((token, line))
+    token = rarity[token >> np.uint64(48)] << np.uint64(55) | token >> np.uint64(9)
+    order = np.argsort(line.astype(np.uint64) << np.uint64(44) | token >> np.uint64(20))
+    if len(own) >> 20 or np.any((line[order[1:]] == line[order[:-1]]) & (token[order[1:]] < token[order[:-1]])):
+        order = np.lexsort((token, line))  # the short keys don't tell all tokens apart
     line, token = line[order], token[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (token[1:] != token[:-1])
-    return line[new], token[new]
+    return line[new], token[new].view(np.int64)
 
 
 def listed(counts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.ListArray:
@@ -168,7 +182,7 @@ def line_identities(docs: DataFrame) -> DataFrame:
 
 
 def token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """All tokens of the lines that column `asked` (start, number) names."""
+    """All tokens, by 32 bits of their hashes, of the lines that column `asked` (start, number) names."""
 
     def work(texts: list[bytes], asked: list) -> list[pa.Array]:
         lines = read_lines(texts)
@@ -177,13 +191,35 @@ def token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
         chosen = np.array([n is not None for n in numbers], bool)
         line, token = tokens_of(lines, rarity)
         tokens = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.bincount(line[chosen[line]], minlength=len(chosen))[chosen]))), pa.int32()),
-                                          pa.array(token[chosen[line]]))
+                                          pa.array(token[chosen[line]].astype(np.int32)))
         return [listed(np.bincount(lines.text[chosen], minlength=len(texts)), number=pa.array([n for n in numbers if n is not None], pa.int64()), tokens=tokens)]
 
-    kind = "lines array<struct<number:bigint,tokens:array<bigint>>>"
+    kind = "lines array<struct<number:bigint,tokens:array<int>>>"
     return map_texts(docs, "text", KEY, "made", kind, work, CHUNK_BYTES, also=["asked"]).select(F.inline("made.lines"))
 
 
+def shared_tokens(places: DataFrame) -> DataFrame:
+    """The places (token, number, and others) of tokens that several lines have.
+
+    Rows are sorted by token and looked at next to each other, so a common
+    token needs no memory, and every place moves once.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, repeated = None, False  # a batch's last row waits for the next row
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks().to_batches()[0]
+            token = rows.column("token").to_numpy()
+            same = token[1:] == token[:-1]
+            several = np.concatenate(([repeated], same)) | np.concatenate((same, [False]))
+            yield rows.filter(pa.array(np.append(several[:-1], False)))
+            held, repeated = rows.slice(len(token) - 1), bool(several[-1])
+        if repeated:
+            yield held
+
+    return places.repartition("token").sortWithinPartitions("token").mapInArrow(keep, places.schema)
+
+
 def may_match(a: str, b: str) -> Column:
     """Whether two lines that share a token can reach the similarity: by size, by all tokens from
     this one on, and by the tokens before it that other lines have too (`before`)."""
@@ -207,10 +243,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     firsts = with_rarest_tokens(keyed, rarity).groupBy("line", "check").agg(F.min(F.struct(*KEY, "start", "size", "tokens")).alias("at"))
     firsts = scratch.materialize(firsts.select(F.monotonically_increasing_id().alias("number"), "line", "check", "at.*"))
 
-    places = firsts.select("number", "size", F.posexplode("tokens").alias("place", "token"))
-    again = places.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    shared = scratch.materialize(places.join(again, "token", "left_semi"))
+    shared = scratch.materialize(shared_tokens(firsts.select("number", "size", F.posexplode("tokens").alias("place", "token"))))
     found = scratch.materialize(firsts.select("number", *KEY, "start").join(shared.select("number").distinct(), "number"))
+    known = scratch.materialize(firsts.select("number", "line", "check", at.alias("first")))
+    scratch.drop(firsts)
     asked = found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "number")).alias("asked"))
     texts = keyed.toDF("id", "hash", "text").join(asked, F.col("id").eqNullSafe(F.col("__id")) & (F.col("hash") == F.col("__hash")))
     sets = scratch.materialize(token_sets(texts, rarity).dropDuplicates(["number"]))
@@ -219,15 +255,20 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     ranked = shared.groupBy("number", "size").agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("rare")).join(found, "number")
     ranked = ranked.select(at.alias("at"), "number", "size", F.posexplode("rare").alias("before", "rare"))
     placed = scratch.materialize(ranked.select("rare.token", F.struct("at", "number", "size", "rare.place", "before").alias("own")))
-    early = placed.join(placed.groupBy("token").agg(F.min("own").alias("lead")), "token").where((F.col("own.number") != F.col("lead.number")) & may_match("own", "lead"))
+    groups = placed.groupBy("token").agg(F.min("own").alias("lead"), F.min("own.size").alias("least"))
+    # a place from which not even the smallest line with this token can be reached pairs with none
+    most = 9 * (F.col("own.size") - F.col("own.place") + F.col("own.before"))
+    led = placed.join(groups, "token").where(most >= 4 * F.col("own.size") + F.greatest(4 * F.col("least"), 3.2 * F.col("own.size"))).drop("least")
+    led = scratch.materialize(led)
+    early = led.where((F.col("own.number") != F.col("lead.number")) & may_match("own", "lead"))
     settled = scratch.materialize(matching(early.select("own.number", F.col("lead.number").alias("earlier")), sets))
-    rest = placed.withColumn("number", F.col("own.number")).join(settled, "number", "left_anti").drop("number")
-    pairs = rest.join(placed.toDF("token", "other"), "token").where((F.col("other.at") < F.col("own.at")) & may_match("own", "other"))
+    rest = led.select("token", "own", "own.number").join(settled, "number", "left_anti").drop("number")
+    pairs = rest.join(led.select("token", F.col("own").alias("other")), "token").where((F.col("other.at") < F.col("own.at")) & may_match("own", "other"))
     late = matching(pairs.select("own.number", F.col("other.number").alias("earlier")), sets)
     gone = scratch.materialize(settled.unionByName(late).withColumn("gone", F.lit(True)))
-    scratch.drop(shared, found, sets, placed, settled)
+    scratch.drop(shared, found, sets, placed, led, settled)
 
-    known = firsts.select("number", "line", "check", at.alias("first")).join(gone, "number", "left")
+    known = known.join(gone, "number", "left")
     rows = line_identities(keyed).join(known, ["line", "check"])
     return rows.where(F.col("gone").isNotNull() | (F.col("first") != at)).select(*KEY, "start", "end")
 
