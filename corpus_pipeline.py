@@ -26,10 +26,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without lines that match an earlier line. A document may become empty; n_chars follows the text."""
-    text = F.col("cut.kept").cast("string")
-    cut = remove_repeated_lines(docs, keep=docs.columns).withColumn("text", F.when(F.col("cut.n_spans") > 0, text).otherwise(F.col("text")))
-    size = {"n_chars": F.when(F.col("cut.n_spans") > 0, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))}
-    return cut.withColumns(size if "n_chars" in docs.columns else {}).select(docs.columns)
+    text, found = F.col("__cut.kept").cast("string"), F.col("__cut.n_spans") > 0
+    cut = remove_repeated_lines(docs, keep=docs.columns, name="__cut").withColumn("text", F.when(found, text).otherwise(F.col("text")))
+    size = {"n_chars": F.when(found, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))} if "n_chars" in docs.columns else {}
+    return cut.withColumns(size).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

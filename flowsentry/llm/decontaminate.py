@@ -24,10 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.textmap import WORD_BYTES, map_texts, per_worker
+from flowsentry.session import Scratch
 
 WINDOW = 13
-#: Benchmark text searched in one pass over the documents; a larger benchmark takes more passes.
-BLOCK_BYTES = 32 << 20
+#: Benchmark text searched in one pass over the documents; a larger benchmark takes more passes. A worker needs
+#: about 10 times as much memory for a block, and three times that while it reads it.
+BLOCK_BYTES = 8 << 20
 SAMPLE_EVERY = 16
 FOUND = "n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>"
 
@@ -105,25 +107,32 @@ class FmIndex:
 
 
 class Phrases:
-    """The distinct passages of a block of benchmark items, as word numbers from 1."""
+    """The distinct passages of a block of benchmark items, as word numbers from 1, right-aligned in rows."""
 
     def __init__(self, items: Sequence[tuple[str, bytes]], window: int) -> None:
         self.vocabulary: dict[bytes, int] = {}
-        found: dict[tuple[int, ...], set[str]] = {}
+        self.names = sorted({item for item, _ in items})
+        number, rows, owners = {item: i for i, item in enumerate(self.names)}, [np.zeros((0, window), np.int32)], []
         for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in text.translate(WORD_BYTES).split()]
-            for i in range(max(1, len(words) - window + 1) if words else 0):
-                found.setdefault(tuple(words[i:i + window]), set()).add(item)
-        self.items = [sorted(v) for v in found.values()]
-        self.lengths = np.array([len(p) for p in found], dtype=np.int64)
-        self.matrix = np.zeros((len(found), window), np.int64)
-        for row, phrase in zip(self.matrix, found, strict=True):
-            row[window - len(phrase):] = phrase
+            words = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in text.translate(WORD_BYTES).split()], np.int32)
+            if len(words):
+                padded = np.concatenate((np.zeros(max(window - len(words), 0), np.int32), words))
+                rows.append(np.lib.stride_tricks.sliding_window_view(padded, window))
+                owners.append(np.full(len(rows[-1]), number[item]))
+        self.matrix, phrase = np.unique(np.concatenate(rows), axis=0, return_inverse=True)
+        self.lengths = np.count_nonzero(self.matrix, axis=1)
+        # each phrase's items stand together, from `first` on
+        pairs = np.unique(phrase * len(self.names) + np.concatenate(owners)) if owners else np.zeros(0, np.int64)
+        self.first = np.searchsorted(pairs, np.arange(len(self.matrix) + 1) * len(self.names))
+        self.owners = (pairs % max(len(self.names), 1)).astype(np.int32)
+
+    def items(self, phrase: int) -> list[str]:
+        return [self.names[i] for i in self.owners[self.first[phrase]:self.first[phrase + 1]]]
 
     def find(self, words: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places (in `words`) and phrase numbers of all occurrences. `document` is the document of each word."""
         none = np.zeros(0, np.int64)
-        if not len(self.items) or not len(words):
+        if not len(self.matrix) or not len(words):
             return none, none
         # runs of benchmark words within one document that can hold a phrase
         start = np.concatenate(([True], (document[1:] != document[:-1]) | (words[:-1] == 0))) & (words > 0)
@@ -161,12 +170,17 @@ def scan(texts: list[bytes], phrases: Phrases) -> tuple[list, list, list]:
         for d, a, b in zip(document[begins].tolist(), begins.tolist(), ends.tolist(), strict=True):
             spans[d].append({"start": a - int(offsets[d]), "end": b - int(offsets[d])})
         for d, p in np.unique(np.stack((document[places], found)), axis=1).T.tolist():
-            items[d].update(phrases.items[p])
+            items[d].update(phrases.items(p))
     return sizes.tolist(), spans, [sorted(x) for x in items]
 
 
 def scan_block(items: Broadcast, name: str, window: int, texts: list[bytes]) -> tuple[list, list, list]:
-    return scan(texts, per_worker(f"phrases:{name}", lambda: Phrases(items.value, window)))
+    """Scan for one block of the benchmark. A worker keeps the phrases of one block only."""
+    held = per_worker("phrases", dict)
+    if name not in held:
+        held.clear()
+        held[name] = Phrases(items.value, window)
+    return scan(texts, held[name])
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str], text: str = "text",
@@ -177,20 +191,23 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, keep: Sequenc
     `spans` are disjoint ranges of words (from 0, end exclusive) that belong to
     benchmark passages, `items` the ids (as strings, sorted) of the items they
     come from. The benchmark is searched in blocks of bounded size, each in
-    one pass over the documents. A null text has no words; benchmark rows
+    one pass over the documents, which is written before the next. A null text has no words; benchmark rows
     without id or words find nothing; repeated rows change nothing.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).cast("string").alias("text"))
     items = items.where("item is not null and text is not null")
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).head()[0] or 0) // block_bytes
-    made: list[str] = []
+    made, scratch = [], Scratch(docs.sparkSession, "benchmark-blocks")
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block) if blocks > 1 else items
         sent = docs.sparkSession.sparkContext.broadcast([(r.item, r.text.encode()) for r in part.toLocalIterator()])
         find = partial(scan_block, sent, uuid.uuid4().hex, window)
         column = name if blocks == 1 else f"__found_{block}"
         kept = [*keep, *made] if block == blocks - 1 else docs.columns
-        docs = map_texts(docs, text, kept, column, FOUND, find)
+        before, docs = docs, map_texts(docs, text, kept, column, FOUND, find)
+        if block < blocks - 1:
+            docs = scratch.materialize(docs)
+            scratch.drop(*[before] if made else [])
         made.append(column)
     return docs if blocks == 1 else docs.withColumn(name, merged(made)).drop(*made)
 

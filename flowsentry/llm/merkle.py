@@ -122,7 +122,8 @@ def build_manifest(docs: DataFrame, fields: Sequence[str], received: Sequence[st
     scratch, own = Scratch(docs.sparkSession, "manifest"), F.col(f"`{doc_id}`")
     leaves = docs.select(own.alias("id"), F.col(f"`{source}`").alias("source"), digest(fields).alias("node"),
                          digest(received or fields).alias("received"))
-    leaves = number_rows(leaves, ["source"], ["source", "id", "node", "received"], scratch)
+    # written first, since sorting reads its rows twice
+    leaves = number_rows(scratch.materialize(leaves), ["source"], ["source", "id", "node", "received"], scratch)
     sources = number_rows(leaves.where("at = 0").select("source"), [], ["source"], scratch).toDF("of", "tree", "n_sources")
     leaves = leaves.join(sources, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 

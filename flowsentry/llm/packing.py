@@ -99,13 +99,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "
                        F.inline("cut.pieces")).select("doc_id", "start", "length", "ids_crc32", "doc_tokens")
     columns = rows.columns
     # full windows need no partner, yet they travel with the remainders: small rows, and the text is tokenized once
-    spread = rows.repartition(F.xxhash64("doc_id", "start", "ids_crc32"))
+    mix = F.xxhash64("doc_id", "start", "ids_crc32")
+    # in a fixed order, a task that runs again packs the same pieces together
+    spread = rows.repartition(mix).sortWithinPartitions(mix, *columns)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         task, used, held, size = TaskContext.get().partitionId() << 36, 0, [], 0
 
         def packed() -> pd.DataFrame:
-            # rows arrive in any order; sorting makes a task that runs again give the same windows
             part = pd.concat(held).sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True])
             part["sequence_id"], part["offset"] = best_fit(part["length"].to_numpy(), window)
             part["sequence_id"] += task + used

@@ -2,7 +2,7 @@
 
 import re
 
-from flowsentry.llm.lines import remove_repeated_lines
+from flowsentry.llm import lines
 
 from .helpers import rows
 
@@ -32,7 +32,7 @@ def expected(docs):
 def test_equals_brute_force(odd_docs, sample_docs):
     for docs in (odd_docs.where("doc_id is not null and doc_id <> 7"), sample_docs.where("doc_id is not null").dropDuplicates(["doc_id"])):
         want = expected(docs)
-        got = remove_repeated_lines(docs, keep=["doc_id", "text"]).collect()
+        got = lines.remove_repeated_lines(docs, keep=["doc_id", "text"]).collect()
         assert len(got) == docs.count()
         for r in got:
             assert bytes(r.cut.kept).decode().rstrip("\n") == want[r.doc_id, r.text or ""].rstrip("\n"), r.doc_id
@@ -40,7 +40,17 @@ def test_equals_brute_force(odd_docs, sample_docs):
 
 
 def test_odd_rows_stay_and_equal_rows_agree(odd_docs, no_docs):
-    result = remove_repeated_lines(odd_docs, keep=odd_docs.columns)
+    result = lines.remove_repeated_lines(odd_docs, keep=odd_docs.columns)
     assert result.count() == odd_docs.count()
     assert len(set(map(repr, rows(result.where("doc_id = 9"))))) == 1
-    assert remove_repeated_lines(no_docs, keep=["doc_id"]).count() == 0
+    assert lines.remove_repeated_lines(no_docs, keep=["doc_id"]).count() == 0
+
+
+def test_long_texts_leave_no_tables_behind(monkeypatch):
+    kept = {}
+    monkeypatch.setattr(lines, "per_worker", lambda key, make: kept.setdefault(key, make()))
+    for n in (400_000, 500_000, 600_000):
+        found = lines.read_lines([b"a few words\n" * n, b"end"])
+        assert len(found.first) == n + 1 and len(set(found.words.tolist())) == 4
+        lines.read_lines([b"short"])
+    assert {len(t) for tables in kept.values() for t in tables} == {2 * lines.CHUNK_BYTES}
