@@ -185,14 +185,11 @@ def token_sets(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
     """All tokens, by 32 bits of their hashes, of the lines that column `asked` (start, number) names."""
 
     def work(texts: list[bytes], asked: list) -> list[pa.Array]:
-        lines = read_lines(texts)
-        wanted = {(i, r["start"]): r["number"] for i, rows in enumerate(asked) for r in rows}
-        numbers = [wanted.get(x) for x in zip(lines.text.tolist(), lines.start.tolist(), strict=True)]
-        chosen = np.array([n is not None for n in numbers], bool)
-        line, token = tokens_of(lines, rarity)
-        tokens = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.bincount(line[chosen[line]], minlength=len(chosen))[chosen]))), pa.int32()),
-                                          pa.array(token[chosen[line]].astype(np.int32)))
-        return [listed(np.bincount(lines.text[chosen], minlength=len(texts)), number=pa.array([n for n in numbers if n is not None], pa.int64()), tokens=tokens)]
+        numbers = [r["number"] for rows in asked for r in rows]
+        own = [t[r["start"]:(t.find(b"\n", r["start"]) + 1 or len(t) + 1) - 1] for t, rows in zip(texts, asked, strict=True) for r in rows]
+        line, token = tokens_of(read_lines(own), rarity)
+        tokens = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(np.bincount(line, minlength=len(own))))), pa.int32()), pa.array(token.astype(np.int32)))
+        return [listed(np.array([len(rows) for rows in asked], np.int64), number=pa.array(numbers, pa.int64()), tokens=tokens)]
 
     kind = "lines array<struct<number:bigint,tokens:array<int>>>"
     return map_texts(docs, "text", KEY, "made", kind, work, CHUNK_BYTES, also=["asked"]).select(F.inline("made.lines"))

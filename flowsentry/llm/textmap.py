@@ -94,10 +94,13 @@ def without_spans(docs: DataFrame, spans: DataFrame, keep: Sequence[str], doc_id
     def cut(texts: list[bytes], found: list) -> tuple[list, list, list, list]:
         kept, runs = [], []
         for t, rows in zip(texts, found, strict=True):
+            if not rows:
+                kept.append(t)
+                runs.append(0)
+                continue
             edge = np.zeros(len(t) + 1, np.int32)
-            if rows:
-                np.add.at(edge, [r["start"] for r in rows], 1)
-                np.add.at(edge, [r["end"] for r in rows], -1)
+            np.add.at(edge, [r["start"] for r in rows], 1)
+            np.add.at(edge, [r["end"] for r in rows], -1)
             gone = np.cumsum(edge)[:-1] > 0
             runs.append(int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (gone[:1].sum())))
             kept.append(np.frombuffer(t, np.uint8)[~gone].tobytes() if runs[-1] else t)
