@@ -4,6 +4,7 @@ three-detector comparison."""
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,12 +125,25 @@ def _verdicts(scored: DataFrame, *keep: Column) -> DataFrame:
                          M.is_attack("probability").alias("network"))
 
 
-def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def _score_ms(scored: DataFrame) -> int:
+    """Milliseconds that it takes to read, score and drop all rows."""
+    start = time.perf_counter()
+    scored.write.format("noop").mode("overwrite").save()
+    return round(1000 * (time.perf_counter() - start))
+
+
+def compare_detectors(spark: SparkSession, data_dir: str, timed: bool = False, shards: int = M.SHARDS) -> DataFrame:
     """Fit Bayes and the network on the training capture, then score rules,
-    Bayes and the network on the test capture in one pass."""
+    Bayes and the network on the test capture in one pass.
+
+    ``timed`` also scores the test capture once per detector to fill
+    ``score_ms``. ``shards`` is how many parts of the training rows are trained
+    side by side and averaged: more use more of a cluster, and each then learns
+    from fewer rows.
+    """
     train = read_capture(spark, data_dir).filter(F.col("label").isNotNull())
     bayes = B.NaiveBayesModel(save_counts(B.fit_counts(train, attack_class("label"))))
-    net, _ = M.fit(training_rows(train))
+    net, _ = M.fit(training_rows(train), shards=shards)
     test = read_capture(spark, data_dir, TEST_CAPTURE).filter(F.col("label").isNotNull())
     scored = M.score(bayes.predict(with_features(test)), net)
     long = _verdicts(scored, is_attack("label").alias("actual")).unpivot(["actual"], DETECTORS, "model", "pred")
@@ -137,8 +151,13 @@ def compare_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     # a detector without a scored row still has its line
     models = spark.createDataFrame([("rules",), ("bayes",), ("network",)], "model string")
     counts = models.join(counts, "model", "left").fillna(0, ["tp", "fp", "tn", "fn"])
-    return counts.select("model", "tp", "fp", "tn", "fn", *metric_columns(),
-                         F.lit(None).cast("long").alias("score_ms"))
+    spent = F.lit(None)
+    if timed:
+        by_model = {"rules": test.select(RuleSet().any_match()), "bayes": bayes.predict(test).select("predicted"),
+                    "network": M.score(with_features(test), net).select("probability")}
+        for name, one in by_model.items():
+            spent = F.when(F.col("model") == name, _score_ms(one)).otherwise(spent)
+    return counts.select("model", "tp", "fp", "tn", "fn", *metric_columns(), spent.cast("long").alias("score_ms"))
 
 
 def _recall_by(spark: SparkSession, data_dir: str, attacks: DataFrame, group: Column, name: str) -> DataFrame:
