@@ -14,4 +14,7 @@ and ``benchmark`` tables of a folder.
 - ``quality``        quality rules ordered by rejection per cost
 - ``packing``        packs token sequences into fixed windows, best fit first
 - ``bpe``            counts byte-pair tokens with array operations
+- ``merkle``         a hash-tree manifest with a proof for every document
+- ``mixing``         mixes sources to target weights along a curriculum
+- ``trie``           the openings that conversations share, in radix trees (``radix``)
 """
