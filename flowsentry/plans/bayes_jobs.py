@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.features import CATEGORICAL_FEATURES
 from flowsentry.functions.labels import attack_class, is_attack
 from flowsentry.operators import bayes as B
+from flowsentry.operators.backtest import daily_backtest as backtest
 from flowsentry.operators.evaluation import confusion_aggs, confusion_matrix, metric_columns
+from flowsentry.operators.profile import dedupe
 from flowsentry.operators.split import train_test_split as split_rows
 from flowsentry.session import job_folder
-from flowsentry.sources.tables import BAYES_COUNTS, TEST_CAPTURE, read_capture, read_table
+from flowsentry.sources.tables import BAYES_COUNTS, TEST_CAPTURE, TRAIN_CAPTURE, read_capture, read_table
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -95,3 +98,11 @@ def bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train = F.lit(model.total).cast("long")
     return counts.select(n_train.alias("train_rows"), (F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn")).alias("test_rows"),
                          "tp", "fp", "tn", "fn", *metric_columns())
+
+
+def daily_backtest(spark: SparkSession, data_dir: str, recent_days: int = 7) -> DataFrame:
+    """Naive Bayes over both captures, each day predicted by a model of all earlier days and by one of the last
+    `recent_days` only: how much history is worth training on?"""
+    columns = ["conn_id", "ts", "label", *CATEGORICAL_FEATURES]
+    train, test = (dedupe(labelled(read_capture(spark, data_dir, name)).select(*columns)) for name in (TRAIN_CAPTURE, TEST_CAPTURE))
+    return backtest(train.unionByName(test), F.to_date("ts"), attack_class("label"), {"all": None, "week": recent_days})

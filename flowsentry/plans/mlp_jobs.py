@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from flowsentry.operators import profile as P
 from flowsentry.operators.keys import join_small
 from flowsentry.operators.evaluation import confusion_aggs, metric_columns
 from flowsentry.operators.rules import RuleSet
+from flowsentry.operators.separation import alarm_outcomes
+from flowsentry.operators.separation import alarm_thresholds as budget_thresholds
 from flowsentry.operators.split import train_test_split as split_rows
 from flowsentry.plans.bayes_jobs import save_counts
 from flowsentry.session import job_folder
@@ -205,3 +208,20 @@ def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = verdicts.groupBy(*DETECTORS).agg(F.count_if("actual").alias("attacks"), F.count_if(~F.col("actual")).alias("normals"))
     every = spark.range(8).select(*[(F.col("id").bitwiseAND(1 << i) > 0).alias(d) for i, d in enumerate(DETECTORS)])
     return every.join(counts, DETECTORS, "left").fillna(0, ["attacks", "normals"])
+
+
+def alarm_thresholds(spark: SparkSession, data_dir: str, budgets: Sequence[int] = (1, 10, 50)) -> DataFrame:
+    """Thresholds of the given network's probability and of the Naive Bayes score ('attack' minus 'normal') that raise at
+    most `budgets` alarms per 1,000 normal rows of the training capture, and what they catch on the test capture."""
+    train, test = (read_capture(spark, data_dir, name).filter(F.col("label").isNotNull()) for name in (TRAIN_CAPTURE, TEST_CAPTURE))
+    bayes, net = B.NaiveBayesModel(save_counts(B.fit_counts(train, attack_class("label")))), _given_network(spark, data_dir)
+
+    def scores(df: DataFrame) -> DataFrame:
+        scored = bayes.score_columns(M.score(with_features(df), net))
+        of = {c: F.col(f"_score{i}") for i, c in enumerate(bayes.classes)}
+        odds = of["attack"] - of["normal"] if len(of) == 2 else F.lit(None).cast("double")
+        both = {"network": F.col("probability"), "bayes": odds}
+        rounded = F.array(*[F.struct(F.lit(d).alias("detector"), F.round(c, 9).alias("score")) for d, c in both.items()])
+        return scored.select(is_attack("label").alias("actual"), F.inline(rounded))
+
+    return alarm_outcomes(scores(test), budget_thresholds(scores(train), ["network", "bayes"], budgets))

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions import features as X
-from flowsentry.functions.labels import attack_class, attack_family, attack_target, clean_label, is_attack
+from flowsentry.functions.labels import FAMILIES, attack_class, attack_family, attack_target, clean_label, is_attack
 from flowsentry.operators import profile as P
+from flowsentry.operators import separation as S
+from flowsentry.schema import NUMBER_COLUMNS
 from flowsentry.session import job_folder
 from flowsentry.sources.tables import TEST_CAPTURE, TRAIN_CAPTURE, read_capture
 
@@ -128,3 +130,10 @@ def capture_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the test capture and Naive Bayes feature, the distance of its values from the training capture's."""
     train, test = (P.dedupe(read_capture(spark, data_dir, name)) for name in (TRAIN_CAPTURE, TEST_CAPTURE))
     return P.value_drift(test, train, F.to_date("ts"), "day")
+
+
+def attribute_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric or flag attribute and attack family, how often a record of the family has the greater value than a
+    normal one: 0.5 tells nothing, 0 and 1 tell the two apart. For choosing a detector's inputs."""
+    rows = P.dedupe(read_capture(spark, data_dir).filter(F.col("label").isNotNull()))
+    return S.separation(rows, {c: F.col(c) for c in NUMBER_COLUMNS}, attack_family("label"), FAMILIES)

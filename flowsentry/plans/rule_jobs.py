@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.features import VECTOR_FLAGS, bucketize_rate
 from flowsentry.functions.labels import attack_family, is_attack
 from flowsentry.operators import profile as P
 from flowsentry.operators import rules as R
 from flowsentry.operators.evaluation import confusion_aggs, metric_columns
+from flowsentry.operators.mining import rule_candidates as find_conditions
 from flowsentry.operators.timelines import group_by_gaps, latest_before
+from flowsentry.schema import RATE_COLUMNS, RECORD_COLUMNS
 from flowsentry.sources.tables import TEST_CAPTURE, TRAIN_CAPTURE, read_capture
 
 
@@ -233,3 +236,14 @@ def staged_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     logins = logins.where("scan is not null and dst_ip is not null").select("src_ip", "dst_ip", "ts", F.col("scan.ts").alias("scan_ts"))
     roots = latest_before(rows.where("root and dst_ip is not null").select("conn_id", "src_ip", "dst_ip", "ts"), logins, ["src_ip", "dst_ip"], "ts", "login", ["scan_ts"])
     return roots.where("login is not null").select("conn_id", "src_ip", "dst_ip", "login.scan_ts", F.col("login.ts").alias("login_ts"), F.col("ts").alias("root_ts"))
+
+
+def rule_candidates(spark: SparkSession, data_dir: str, min_covered: float = 0.05, min_share: float = 0.9) -> DataFrame:
+    """Proposals for new rules: the simplest conditions on categories, flags and rate buckets that mark attacks which the
+    default rules miss."""
+    texts = {"protocol_type", "service", "flag"}
+    values = {c: F.col(c) if c in texts else bucketize_rate(c) if c in RATE_COLUMNS else F.col(c).cast("string")
+              for c in RECORD_COLUMNS if c in {*texts, *VECTOR_FLAGS, *RATE_COLUMNS}}
+    missed = read_capture(spark, data_dir).filter(F.col("label").isNotNull() & ~R.RuleSet().any_match())
+    missed = P.dedupe(missed.select("conn_id", "label", *values))
+    return find_conditions(missed, is_attack("label"), values, min_covered, min_share)

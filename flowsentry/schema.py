@@ -64,6 +64,11 @@ RATE_COLUMNS: list[str] = [
     name for name, dtype in RECORD_FIELDS if name.endswith("_rate") and isinstance(dtype, T.DoubleType)
 ]
 
+# The traffic attributes that are numbers or flags, in file order.
+NUMBER_COLUMNS: list[str] = [
+    name for name, dtype in RECORD_FIELDS if not isinstance(dtype, T.StringType) and name != "difficulty_level"
+]
+
 # The seven fields on which two records count as the same connection.
 IDENTITY_COLUMNS: list[str] = [
     "duration", "protocol_type", "service", "flag", "src_bytes", "dst_bytes", "label",
