@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.features import CATEGORICAL_FEATURES
 from flowsentry.operators import bayes as B
 from flowsentry.operators import mlp as M
+from flowsentry.session import Scratch
 
 
 class _NaiveBayesParams(Params):
@@ -43,7 +44,7 @@ class CategoricalNaiveBayes(Estimator, _NaiveBayesParams):
 
     def _fit(self, dataset: DataFrame) -> CategoricalNaiveBayesModel:
         counts = B.fit_counts(dataset, F.col(self.getOrDefault(self.labelCol)), self.getOrDefault(self.featureCols))
-        model = CategoricalNaiveBayesModel(counts.cache(), self.getOrDefault(self.featureCols))
+        model = CategoricalNaiveBayesModel(Scratch(dataset.sparkSession, "bayes-model").materialize(counts), self.getOrDefault(self.featureCols))
         model._set(predictionCol=self.getOrDefault(self.predictionCol), labelCol=self.getOrDefault(self.labelCol))
         return model
 
@@ -60,7 +61,7 @@ class CategoricalNaiveBayesModel(Model, _NaiveBayesParams):
     def update(self, more: DataFrame) -> CategoricalNaiveBayesModel:
         """This model with the counts of a further training table added."""
         more_counts = B.fit_counts(more, F.col(self.getOrDefault(self.labelCol)), self.getOrDefault(self.featureCols))
-        model = CategoricalNaiveBayesModel(B.update(self.counts, more_counts).cache(), self.getOrDefault(self.featureCols))
+        model = CategoricalNaiveBayesModel(Scratch(more.sparkSession, "bayes-model").materialize(B.update(self.counts, more_counts)), self.getOrDefault(self.featureCols))
         model._set(predictionCol=self.getOrDefault(self.predictionCol), labelCol=self.getOrDefault(self.labelCol))
         return model
 

@@ -14,7 +14,7 @@ from flowsentry.operators.backtest import daily_backtest as backtest
 from flowsentry.operators.evaluation import confusion_aggs, confusion_matrix, metric_columns
 from flowsentry.operators.profile import dedupe
 from flowsentry.operators.split import train_test_split as split_rows
-from flowsentry.session import job_folder
+from flowsentry.session import Scratch, job_folder
 from flowsentry.sources.tables import BAYES_COUNTS, TEST_CAPTURE, TRAIN_CAPTURE, read_capture, read_table
 
 
@@ -86,9 +86,8 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bayes_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 holdout of the labelled training capture: fit on 80, report on 20."""
-    # The split is a pure function of the ids, so each side recomputes it
-    # instead of pinning the whole capture in executor storage.
-    rows = split_rows(labelled(read_capture(spark, data_dir)))
+    rows = split_rows(labelled(read_capture(spark, data_dir)).select("conn_id", "label", *CATEGORICAL_FEATURES))
+    rows = Scratch(spark, "bayes-holdout").materialize(rows.drop("conn_id"))
     train = rows.filter(F.col("part") == "train")
     test = rows.filter(F.col("part") == "test")
     model = B.NaiveBayesModel(save_counts(fit(train)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.labels import is_attack
 from flowsentry.operators import graph as G
 from flowsentry.operators.keys import surrogate_key, with_position
+from flowsentry.session import Scratch
 from flowsentry.sources.tables import TEST_CAPTURE, read_capture
 
 SURROGATE_MODULUS = 12000
@@ -40,6 +41,11 @@ def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_edges(read_capture(spark, data_dir))
 
 
+def _written(edges: DataFrame) -> DataFrame:
+    """The edges as a table, for jobs that read them several times."""
+    return Scratch(edges.sparkSession, "edges").materialize(edges)
+
+
 def graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One edge per host and service with connection and attack counts."""
     return _edges(spark, data_dir)
@@ -96,25 +102,25 @@ def reachable_nodes(spark: SparkSession, data_dir: str, start: str = "service:te
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node with its component (smallest node name) and component size."""
-    return G.components(_edges(spark, data_dir))
+    return G.components(_written(_edges(spark, data_dir)))
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes, edges, mean degrees, component count and largest component."""
-    edges = _edges(spark, data_dir).cache()
+    edges = _written(_edges(spark, data_dir))
     return G.summary(edges, G.components(edges))
 
 
 def surrogate_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degrees and components of the graph on position-based surrogate hosts."""
-    edges = surrogate_edges(read_capture(spark, data_dir)).cache()
+    edges = _written(surrogate_edges(read_capture(spark, data_dir)))
     deg = G.degrees(edges).select("node", "degree")
     return G.components(edges).join(deg, "node").select("node", "degree", "component", "size")
 
 
 def graph_analysis_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Surrogate-host graph: one summary row, then the k highest-degree hosts."""
-    edges = surrogate_edges(read_capture(spark, data_dir)).cache()
+    edges = _written(surrogate_edges(read_capture(spark, data_dir)))
     summ = G.summary(edges, G.components(edges))
     nulls = {c: F.lit(None).cast(t) for c, t in [("rank", "int"), ("host", "string"), ("degree", "long"),
                                                  ("nodes", "long"), ("host_avg_degree", "double"),
