@@ -60,5 +60,11 @@ def test_every_pair_within_the_distance_is_linked(spark, distance):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) & (1 << 64) - 1).bit_count() <= distance}
 
 
+def test_anchors_are_never_broadcast(spark, capsys):
+    links(spark.range(9).withColumnRenamed("id", "print"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [anchor" in plan and "Broadcast" not in plan
+
+
 def test_empty_table(no_docs):
     assert group_near_duplicates(no_docs).count() == 0 and keep_one_of_each(no_docs).count() == 0
