@@ -66,5 +66,11 @@ def test_anchors_are_never_broadcast(spark, capsys):
     assert "SortMergeJoin [anchor" in plan and "Broadcast" not in plan
 
 
+def test_documents_are_never_broadcast(spark, capsys):
+    group_near_duplicates(spark.createDataFrame([(1, "one two three"), (2, "one two three"), (3, None)], "doc_id bigint, text string")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [fingerprint" in plan and "BroadcastHashJoin [fingerprint" not in plan
+
+
 def test_empty_table(no_docs):
     assert group_near_duplicates(no_docs).count() == 0 and keep_one_of_each(no_docs).count() == 0
