@@ -15,12 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.schema import CAPTURE_SCHEMA, LINES_SCHEMA
 from flowsentry.session import job_folder, path_status
+from flowsentry.sources.files import BATCH_BYTES
 from flowsentry.sources.tables import CAPTURE_LINES, TRAIN_CAPTURE, table_path
 from flowsentry.streaming import queries as Q
 
-#: Size of the files that one micro-batch takes; a larger file is a batch of its own.
-BATCH_BYTES = 32 << 30
-
 
 def _stream(spark: SparkSession, schema, folder: str, pattern: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)

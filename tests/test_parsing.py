@@ -119,3 +119,13 @@ def test_text_files_are_streamed_once(spark, tmp_path):
     rows = spark.read.parquet(out + "/connections").collect()
     assert sorted((r.file[-5:], r.line_no, r.src_bytes) for r in rows) == [("a.txt", 1, 200), ("a.txt", 2, 200), ("b.txt", 2, 200)]
     assert [(r.file[-5:], r.line_no, r.text) for r in spark.read.parquet(out + "/quarantine").collect()] == [("b.txt", 3, "bad")]
+
+
+def test_waiting_text_files_share_a_batch(spark, tmp_path):
+    inbox, out = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    for i in range(5):
+        (inbox / f"{i}.txt").write_text((BASE + "\n") * 4000)
+    ingest_files(text_stream(spark, str(inbox)), str(out), str(tmp_path / "checkpoint"))
+    assert [p.name for p in (out / "connections").iterdir()] == ["batch_id=0"]
+    assert spark.read.parquet(str(out / "connections")).select("file", "line_no").distinct().count() == 20000
