@@ -8,6 +8,7 @@ scalar subquery, not a window over all rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,10 +112,20 @@ def connection_identity(df: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS
     return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"), F.count_distinct(id_col).alias("distinct_ids"))
 
 
+def approx_distinct(value: str, rsd: float = 0.01) -> Column:
+    """HyperLogLog estimate of the distinct non-null values in a group, with a relative standard deviation of at most ``rsd``.
+
+    A sketch takes a few bytes for a few values and grows with them up to a
+    fixed size, so that millions of small groups need little memory.
+    """
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))  # a sketch takes few types and skips empty texts
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, size))
+
+
 def approx_distinct_per(df: DataFrame, key: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``value`` per ``key``, at least 1."""
-    return (df.groupBy(key)
-            .agg(F.greatest(F.approx_count_distinct(value, rsd), F.lit(1)).cast("long").alias("approx")))
+    """Estimate of distinct ``value`` per ``key``, at least 1."""
+    return df.groupBy(key).agg(F.greatest(approx_distinct(value, rsd), F.lit(1)).cast("long").alias("approx"))
 
 
 def count_matches(test: DataFrame, train: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS, name: str = "train_matches") -> DataFrame:

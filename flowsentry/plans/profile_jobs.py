@@ -103,7 +103,7 @@ def connection_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_host_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct services per source host (HyperLogLog++)."""
+    """Estimated distinct services per source host (HyperLogLog)."""
     rows = read_capture(spark, data_dir).filter(F.col("src_ip").isNotNull() & F.col("service").isNotNull())
     return P.approx_distinct_per(rows, "src_ip", "service").withColumnRenamed("approx", "approx_services")
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flowsentry.functions.features import VECTOR_COLUMNS
+from flowsentry.operators import profile as P
 from flowsentry.plans import bayes_jobs, graph_jobs, mlp_jobs, profile_jobs, rule_jobs, session_jobs
 
 
@@ -31,6 +32,14 @@ def test_approximate_counts_are_close(spark, sf0001, capture):
         assert sum(abs(estimates[k] - len(v)) <= 0.05 * len(v) for k, v in true.items()) >= 0.95 * len(true)
 
 
+def test_small_groups_get_small_sketches(spark, capsys):
+    rows = spark.range(60000).selectExpr("id div 3 as host", "if(id = 0, '', cast(id as string)) as service")
+    counts = P.approx_distinct_per(rows, "host", "service")
+    assert counts.where("approx <> 3").count() == 0
+    counts.explain()
+    assert "ObjectHashAggregate" in capsys.readouterr().out  # no buffer of full size per group
+
+
 def components(edges):
     root = {}
 
