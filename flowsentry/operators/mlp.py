@@ -11,7 +11,7 @@ Training is per-row stochastic gradient descent. The rows are hashed once
 into a given number of shards, partitioned by shard and persisted; every
 epoch each shard runs a seeded, freshly shuffled pass from the same starting
 weights and the results are averaged weighted by rows (parameter mixing).
-Spark sorts each partition and hands it over in batches (``mapInPandas``), so
+Spark sorts each partition and hands it over in batches (``mapInArrow``), so
 a shard of any size needs little memory, and epochs move no rows. One shard
 is plain sequential SGD. Only the parameters and per-epoch losses reach the
 driver.
@@ -25,6 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,8 @@ from pyspark.sql import types as T
 EPS = 1e-12
 # Shards trained side by side. The result depends on this number, so it never follows the row count.
 SHARDS = 8
+# Rows between two updates of the hidden weights' matrix in ``train_rows``; the result doesn't depend on it.
+BLOCK = 32
 
 LAYERS_SCHEMA = ("layer int, activation string, n_in int, n_out int, "
                  "weights array<array<double>>, bias array<double>")
@@ -146,6 +149,60 @@ class Network:
                 delta = back * deriv
         return loss
 
+    def train_rows(self, x: np.ndarray, y: np.ndarray, lr: float) -> float:
+        """``train_step`` for every row in turn; returns the sum of their losses."""
+        if [l.activation for l in self.layers] == ["relu", "sigmoid"] and self.layers[1].n_out == 1:
+            return self._train_hidden(x, y, lr)
+        return sum(self.train_step(row, float(t), lr) for row, t in zip(x, y, strict=True))
+
+    def _train_hidden(self, x: np.ndarray, y: np.ndarray, lr: float) -> float:
+        """``train_rows`` for one hidden layer, with fewer and smaller steps per row.
+
+        Each row changes the hidden weights by (change of each unit) x (row).
+        What the earlier rows of a block add to a row's hidden sums is thus
+        their changes times their dot products with this row, which one matrix
+        product gives for the whole block. The matrix is updated once a block.
+        """
+        hidden, out = self.layers
+        units = hidden.n_out
+        matrix = np.column_stack([hidden.weights, hidden.bias])
+        x = np.column_stack([x, np.ones(len(x))])
+        weights, bias = out.weights[0].copy(), float(out.bias[0])
+        # per row of a block the changes of the output weights and of the hidden units, then the hidden sums before the block
+        steps = np.zeros((2 * BLOCK, 2 * units))
+        changes, before = steps[:BLOCK, units:], steps[BLOCK:, units:]
+        by_row = [(step, step[:units]) for step in steps[:BLOCK]]
+        mix, earlier = np.hstack([np.zeros((BLOCK, BLOCK)), np.eye(BLOCK)]), np.tri(BLOCK, k=-1)
+        mixed, live, active, zero, move = np.zeros(2 * units), np.zeros(2 * units), np.zeros(units), np.zeros(()), np.zeros(())
+        sums, outputs, back = mixed[units:], live[:units], live[units:]
+        multiply, add, heaviside, exp = np.multiply, np.add, np.heaviside, math.exp
+        total = 0.0
+        for start in range(0, len(x), BLOCK):
+            rows, targets = x[start:start + BLOCK], y[start:start + BLOCK]
+            n = len(rows)
+            before[:n] = rows @ matrix.T
+            mix[:n, :n] = (rows @ rows.T) * earlier[:n, :n]
+            found = []
+            for share, target, (step, change) in zip(mix[:n], targets.tolist(), by_row):
+                share.dot(steps, mixed)
+                heaviside(sums, zero, active)
+                multiply(sums, active, outputs)
+                multiply(weights, active, back)
+                z = float(weights.dot(outputs)) + bias
+                p = 1.0 / (1.0 + exp(-z)) if z > -700.0 else 0.0
+                found.append(p)
+                delta = lr * (target - p)
+                move[()] = delta
+                multiply(live, move, step)
+                add(weights, change, weights)
+                bias += delta
+            matrix += changes[:n].T @ rows
+            q = np.clip(found, EPS, 1.0 - EPS)
+            total -= float(np.sum(targets * np.log(q) + (1.0 - targets) * np.log(1.0 - q)))
+        hidden.weights[:], hidden.bias[:] = matrix[:, :-1], matrix[:, -1]
+        out.weights[0], out.bias[0] = weights, bias
+        return total
+
 
 def row_loss(p: float, y: float) -> float:
     q = min(max(p, EPS), 1.0 - EPS)
@@ -242,20 +299,25 @@ def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int,
     start = net.flat()
     template = net
 
-    def run_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, local, n, total = None, template, 0, 0.0
 
-        def result() -> pd.DataFrame:
-            return pd.DataFrame({"n": [n], "loss_sum": [total], "params": [local.flat().tolist()]})
-
-        for pdf in batches:
-            for own, x, y in zip(pdf[SHARD].tolist(), pdf[features], pdf[target].tolist()):
-                if own != shard:
+        def result() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"n": [n], "loss_sum": [total], "params": [local.flat().tolist()]})
+
+        for batch in batches:
+            own, x, y = (batch.column(c) for c in (SHARD, features, target))
+            own = own.to_numpy(zero_copy_only=False)
+            x = x.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(own), template.layers[0].n_in)
+            y = y.to_numpy(zero_copy_only=False).astype(float)
+            cuts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist(), len(own)] if len(own) else [0]
+            for i, j in zip(cuts, cuts[1:]):
+                if own[i] != shard:
                     if n:
                         yield result()
-                    shard, local, n, total = own, template.with_flat(start), 0, 0.0
-                total += local.train_step(x, float(y), lr)
-                n += 1
+                    shard, local, n, total = own[i], template.with_flat(start), 0, 0.0
+                total += local.train_rows(x[i:j], y[i:j], lr)
+                n += j - i
         if n:
             yield result()
 
@@ -263,7 +325,7 @@ def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int,
     placed = rows if SHARD in rows.columns else shard_rows(rows, n_shards, seed, order_key)
     mix = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(order_key))
     shards = (placed.select(features, target, order_key, mix.alias("_order"), SHARD)
-              .sortWithinPartitions(SHARD, "_order", order_key).mapInPandas(run_shards, _SHARD_SCHEMA))
+              .sortWithinPartitions(SHARD, "_order", order_key).select(features, target, SHARD).mapInArrow(run_shards, _SHARD_SCHEMA))
     summary = (shards.select("n", "loss_sum", array_to_vector("params").alias("_p"))
                .agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"),
                     vector_to_array(Summarizer.mean(F.col("_p"), F.col("n").cast("double"))).alias("params"))

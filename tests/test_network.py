@@ -130,3 +130,15 @@ def test_holdout_report_learns(spark, sf001):
     test, = [r for r in rows if r.kind == "test"]
     assert len(losses) == 5 and losses[-1] < losses[0]
     assert test.f1 >= 0.5
+
+
+@pytest.mark.parametrize("sizes", [[5, 4, 1], [5, 4, 3, 1]])
+def test_rows_in_blocks_train_like_single_rows(sizes):
+    rng = np.random.default_rng(4)
+    x, y = rng.uniform(0, 2, (3 * M.BLOCK + 5, 5)), rng.integers(0, 2, 3 * M.BLOCK + 5).astype(float)
+    x[7] = 0.0
+    single = M.Network.initial(sizes, ["relu"] * (len(sizes) - 2) + ["sigmoid"])
+    block = single.copy()
+    loss = sum(single.train_step(row, float(t), 0.1) for row, t in zip(x, y))
+    assert block.train_rows(x, y, 0.1) == pytest.approx(loss)
+    assert np.allclose(block.flat(), single.flat(), atol=1e-12)
