@@ -337,14 +337,11 @@ def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int,
 
 
 def shard_rows(rows: DataFrame, n_shards: int, seed: int, order_key: str = "conn_id") -> DataFrame:
-    """``rows`` with a fixed seeded shard, range-partitioned by it so that a
-    pass per shard needs no further exchange. Range bounds over the
-    shard ids give each partition its own shard (hashing would pair some and
-    leave others idle); consecutive shards share a partition when there are
-    more shards than shuffle partitions."""
-    parts = max(1, min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    """``rows`` with a fixed seeded shard, each in a partition of its own, so
+    that a pass per shard needs no further exchange. Hashing the shards, or
+    sampled range bounds, would pair some and leave other partitions idle."""
     shard = F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), F.col(order_key)), F.lit(n_shards))
-    return rows.withColumn(SHARD, shard).repartitionByRange(parts, SHARD)
+    return rows.withColumn(SHARD, shard).repartitionById(n_shards, F.col(SHARD).cast("int"))
 
 
 def fit(rows: DataFrame, sizes: Sequence[int] = (22, 12, 1), activations: Sequence[str] = ("relu", "sigmoid"),

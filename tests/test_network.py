@@ -142,3 +142,10 @@ def test_rows_in_blocks_train_like_single_rows(sizes):
     loss = sum(single.train_step(row, float(t), 0.1) for row, t in zip(x, y))
     assert block.train_rows(x, y, 0.1) == pytest.approx(loss)
     assert np.allclose(block.flat(), single.flat(), atol=1e-12)
+
+
+def test_every_shard_has_a_partition_of_its_own(spark):
+    from pyspark.sql import functions as F
+    sharded = M.shard_rows(spark.range(20000).withColumnRenamed("id", "conn_id"), 12, 42)
+    placed = sharded.select("_shard", F.spark_partition_id()).distinct().collect()
+    assert len({r[0] for r in placed}) == len({r[1] for r in placed}) == len(placed) == 12
