@@ -8,7 +8,7 @@ generated method grows with the weight count and stops being JIT-compiled,
 so on the 22-12-1 network it measured about ten times slower.
 
 Training is per-row stochastic gradient descent. The rows are hashed once
-into a given number of shards, partitioned by shard and persisted; every
+into a given number of shards, partitioned by shard and kept on disk; every
 epoch each shard runs a seeded, freshly shuffled pass from the same starting
 weights and the results are averaged weighted by rows (parameter mixing).
 Spark sorts each partition and hands it over in batches (``mapInArrow``), so
@@ -26,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -350,7 +351,7 @@ def fit(rows: DataFrame, sizes: Sequence[int] = (22, 12, 1), activations: Sequen
         initial: Network | None = None) -> tuple[Network, list[tuple[int, float]]]:
     """Train from a seeded start (or ``initial``) for ``epochs`` passes; returns
     the network and (epoch, mean loss) pairs."""
-    data = shard_rows(rows.select(features, target, order_key), shards, seed, order_key).persist()
+    data = shard_rows(rows.select(features, target, order_key), shards, seed, order_key).persist(StorageLevel.DISK_ONLY)
     try:
         net = initial.copy() if initial is not None else Network.initial(sizes, activations, seed)
         losses = []

@@ -149,3 +149,10 @@ def test_every_shard_has_a_partition_of_its_own(spark):
     sharded = M.shard_rows(spark.range(20000).withColumnRenamed("id", "conn_id"), 12, 42)
     placed = sharded.select("_shard", F.spark_partition_id()).distinct().collect()
     assert len({r[0] for r in placed}) == len({r[1] for r in placed}) == len(placed) == 12
+
+
+def test_training_rows_are_kept_on_disk(spark, monkeypatch):
+    levels = []
+    monkeypatch.setattr(M, "train_epoch", lambda rows, net, *_, **__: (levels.append(rows.storageLevel), (net, 1.0, 1))[1])
+    M.fit(spark.createDataFrame([(1, [1.0, 0.0], 1.0)], "conn_id long, features array<double>, target double"), (2, 2, 1), epochs=2)
+    assert len(levels) == 2 and all(l.useDisk and not l.useMemory for l in levels)
