@@ -300,33 +300,22 @@ def train_epoch(rows: DataFrame, net: Network, lr: float, seed: int, epoch: int,
     start = net.flat()
     template = net
 
-    def run_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, local, n, total = None, template, 0, 0.0
-
-        def result() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"n": [n], "loss_sum": [total], "params": [local.flat().tolist()]})
-
+    def run_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local, n, total = template.with_flat(start), 0, 0.0
         for batch in batches:
-            own, x, y = (batch.column(c) for c in (SHARD, features, target))
-            own = own.to_numpy(zero_copy_only=False)
-            x = x.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(own), template.layers[0].n_in)
-            y = y.to_numpy(zero_copy_only=False).astype(float)
-            cuts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist(), len(own)] if len(own) else [0]
-            for i, j in zip(cuts, cuts[1:]):
-                if own[i] != shard:
-                    if n:
-                        yield result()
-                    shard, local, n, total = own[i], template.with_flat(start), 0, 0.0
-                total += local.train_rows(x[i:j], y[i:j], lr)
-                n += j - i
+            x, y = (batch.column(c) for c in (features, target))
+            x = x.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(y), template.layers[0].n_in)
+            total += local.train_rows(x, y.to_numpy(zero_copy_only=False).astype(float), lr)
+            n += len(y)
         if n:
-            yield result()
+            yield pa.RecordBatch.from_pydict({"n": [n], "loss_sum": [total], "params": [local.flat().tolist()]})
 
-    # Rows placed by ``shard_rows`` stay where they are.
+    # Rows placed by ``shard_rows`` stay where they are. Each partition is one shard, so the mixed order comes first
+    # in the sort: most rows then differ in the first 8 bytes that it compares.
     placed = rows if SHARD in rows.columns else shard_rows(rows, n_shards, seed, order_key)
     mix = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(order_key))
-    shards = (placed.select(features, target, order_key, mix.alias("_order"), SHARD)
-              .sortWithinPartitions(SHARD, "_order", order_key).select(features, target, SHARD).mapInArrow(run_shards, _SHARD_SCHEMA))
+    shards = (placed.select(features, target, order_key, mix.alias("_order"))
+              .sortWithinPartitions("_order", order_key).select(features, target).mapInArrow(run_shard, _SHARD_SCHEMA))
     summary = (shards.select("n", "loss_sum", array_to_vector("params").alias("_p"))
                .agg(F.sum("n").alias("n"), F.sum("loss_sum").alias("loss_sum"),
                     vector_to_array(Summarizer.mean(F.col("_p"), F.col("n").cast("double"))).alias("params"))

@@ -29,7 +29,8 @@ from flowsentry.sources.tables import BAYES_COUNTS, NETWORK_LAYERS, TEST_CAPTURE
 
 def no_nan(features: str = "features") -> Column:
     """True when no value of the feature array is NaN."""
-    return F.forall(F.col(features), lambda v: ~F.isnan(v))
+    # Spark compiles this, unlike a function of each value. The search gives null if there is a null but no NaN.
+    return ~F.coalesce(F.array_contains(F.col(features), F.lit(float("nan"))), F.lit(False))
 
 
 def with_features(df: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def with_features(df: DataFrame) -> DataFrame:
 
 def training_rows(df: DataFrame) -> DataFrame:
     """Labelled rows whose features hold no NaN."""
-    return with_features(df).filter(F.col("target").isNotNull() & no_nan())
+    return with_features(df).filter(F.col("label").isNotNull() & no_nan())
 
 
 def _given_network(spark: SparkSession, data_dir: str) -> M.Network:

@@ -156,3 +156,19 @@ def test_training_rows_are_kept_on_disk(spark, monkeypatch):
     monkeypatch.setattr(M, "train_epoch", lambda rows, net, *_, **__: (levels.append(rows.storageLevel), (net, 1.0, 1))[1])
     M.fit(spark.createDataFrame([(1, [1.0, 0.0], 1.0)], "conn_id long, features array<double>, target double"), (2, 2, 1), epochs=2)
     assert len(levels) == 2 and all(l.useDisk and not l.useMemory for l in levels)
+
+
+def test_an_epoch_sorts_a_shard_by_its_mixed_order_alone(spark, monkeypatch):
+    df = spark.createDataFrame([(i, [float(i % 3), float(i % 2)], float(i % 2)) for i in range(40)], "conn_id long, features array<double>, target double")
+    kind, keys = type(df), []
+    sort = kind.sortWithinPartitions
+    monkeypatch.setattr(kind, "sortWithinPartitions", lambda self, *cols, **how: (keys.append(cols), sort(self, *cols, **how))[1])
+    assert M.train_epoch(df, tiny(), 0.1, 42, 1, n_shards=4)[2] == 40
+    assert keys == [("_order", "conn_id")]  # a column that is equal in all rows would make every comparison a slow one
+
+
+def test_training_leaves_out_nan_but_not_null(spark):
+    from flowsentry.plans.mlp_jobs import no_nan
+    df = spark.createDataFrame([(1, [0.0, 1.0]), (2, [0.0, math.nan]), (3, [None, 1.0]), (4, [None, math.nan])], "id long, features array<double>")
+    assert sorted(r.id for r in df.filter(no_nan()).collect()) == [1, 3]
+    assert "lambda" not in df.select(no_nan())._jdf.queryExecution().toString()
