@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from flowsentry.llm.bpe import count_tokens
 from flowsentry.llm.packing import best_fit, pack_documents
 from flowsentry.llm.tokenfile import read_token_files, read_tokens, write_token_files
+from flowsentry.llm.tokens import Pieces, load_pieces
 from flowsentry.session import job_folder
 
 
@@ -89,3 +90,20 @@ def test_empty_table(spark, no_docs, tokenizers_dir):
     path = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     assert count_tokens(no_docs, path, ["doc_id"]).count() == pack_documents(no_docs, path, 0).count() == 0
     assert read_token_files(write_token_files(no_docs, job_folder(spark, "tokens"), path, 0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_the_library_s_around_all_kinds_of_white_space(tokenizers_dir, name):
+    path, random = os.path.join(tokenizers_dir, name), np.random.default_rng(3)
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x1f", "\x85", "\xa0", "　", "a", "Then,", "it's", "É", "é", "12", "...", "Σ"]
+    texts = ["".join(random.choice(parts, n)) for n in random.integers(0, 9, 2000)]
+    pieces, library = load_pieces(path), Tokenizer.from_file(path)
+    assert [pieces.ids(t) for t in texts] == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
+def test_a_space_before_white_space_is_found_while_cutting():
+    pieces = Pieces(str.encode, str.encode, [])
+    assert pieces.ids(" a b  c \nd ") == b" a b  c \nd "
+    for piece in ("", "\nd", "\x1cd"):
+        with pytest.raises(KeyError):
+            pieces[piece]
