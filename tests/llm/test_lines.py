@@ -1,5 +1,6 @@
 """Removed lines against a comparison of all pairs."""
 
+import random
 import re
 
 from flowsentry.llm import lines
@@ -68,3 +69,26 @@ def test_texts_are_cut_into_lines_twice(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert lines.remove_repeated_lines(docs, keep=["doc_id"]).where("cut.n_removed > 0").count() == 0
     assert cut.value == 2 * sum(map(len, texts))
+
+
+def test_near_copies_that_do_not_match_are_not_compared(spark, monkeypatch):
+    """150 made-up lines that each change two words of one template: any two have about two thirds of their tokens in common."""
+    chance, match, compared = random.Random(5), lines.matching, []
+    texts = []
+    for i in range(150):
+        words = [f"word{k}" for k in range(100)]
+        for n, k in enumerate(chance.sample(range(5, 95), 2)):
+            words[k] = f"own{i}x{n}"
+        texts.append(" ".join(words))
+    texts.append(texts[90].replace("word99", "other"))
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return match(pairs, sets)
+
+    monkeypatch.setattr(lines, "matching", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = expected(docs)
+    got = lines.remove_repeated_lines(docs, keep=["doc_id", "text"]).collect()
+    assert {(r.doc_id, r.text): bytes(r.cut.kept).decode() for r in got} == want
+    assert want[150, texts[150]] == "" and compared[1] < 10 * len(texts)
