dedupe_connections: sort records once, after the shuffle

Symptom: dropping re-delivered records spilled to disk, because each map task sorted its whole input split before the shuffle.
Evidence: over 22 million records (3 executors with 1.8 GB heap, Spark's event log) the map side spilled 2,673 MB, and the aggregate shuffled two values per column, 4,221 MB in all.
Fix: rows now move to the partition of their id as they are and are sorted there, and row_number keeps one per id; all jobs that drop copies share this step, and their results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 878 -> 393 s, shuffle 4.23 -> 3.01 GB, spill 0.26 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 35 -> 13 s, peak JVM execution memory of a task 906 -> 252 MB; at 6 GB of input CPU 3621 -> 2136 s, shuffle 25.34 -> 18.07 GB, spill 12.68 -> 0.00 GB, read 4.17 -> 4.17 GB, longest task 55 -> 24 s, peak JVM execution memory of a task 1208 -> 352 MB; with hot keys, at 1 GB of input CPU 773 -> 660 s, shuffle 4.18 -> 2.98 GB, spill 0.25 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 32 -> 23 s, peak JVM execution memory of a task 906 -> 252 MB.

@@ -1,7 +1,7 @@
 """Profiling operators: frequencies, feature-space size, summaries, identity.
 
-All of them are grouped aggregates with map-side partial aggregation, so a
-hot value (one host sending a third of the rows) is combined before the
+All but ``dedupe`` are grouped aggregates with map-side partial aggregation,
+so a hot value (one host sending a third of the rows) is combined before the
 shuffle and never lands whole on one task. Whole-table totals come from a
 scalar subquery, not a window over all rows.
 """
@@ -102,8 +102,14 @@ def unseen_attack_labels(train: DataFrame, test: DataFrame, label: str = "label"
 
 
 def dedupe(df: DataFrame, key: str = "conn_id") -> DataFrame:
-    """One row per key; copies with the same key are identical, so any is kept."""
-    return df.dropDuplicates([key])
+    """One row per key; copies with the same key are identical, so any is kept.
+
+    A key has few copies. So rows move to the partition of their key as they
+    are and are sorted there: combining them before the shuffle would sort
+    whole input splits for the few copies that meet in one.
+    """
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return df.repartition(key).withColumn("_copy", copy).filter("_copy = 1").drop("_copy")
 
 
 def connection_identity(df: DataFrame, columns: Sequence[str] = IDENTITY_COLUMNS,

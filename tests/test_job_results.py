@@ -40,6 +40,18 @@ def test_small_groups_get_small_sketches(spark, capsys):
     assert "ObjectHashAggregate" in capsys.readouterr().out  # no buffer of full size per group
 
 
+def test_copies_are_dropped_where_they_meet(spark, capsys):
+    records = [(None, "http", 0.5), (1, None, None), (2, "", float("nan")), (3, "smtp", -0.0), (4, "ftp", 1.0)]
+    df = spark.createDataFrame(records[:4] * 2 + records, "conn_id long, service string, rate double").repartition(3)
+    kept = P.dedupe(df)
+    assert kept.columns == df.columns
+    assert sorted(str(tuple(r)) for r in kept.collect()) == sorted(map(str, records))
+    assert P.dedupe(df.limit(0)).count() == 0
+    P.dedupe(spark.range(9).selectExpr("id div 2 as conn_id", "cast(id as string) as service")).explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange")[1]
+    assert "Sort" not in before_shuffle  # it would hold a whole input split
+
+
 def components(edges):
     root = {}
 
