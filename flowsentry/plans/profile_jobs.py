holdout_leakage: match test records with training once, not twice

Symptom: the job shuffled over six times what it reads.
Evidence: both captures were deduplicated, grouped and joined once for the written test capture and again for the returned counts; the plan held 10 shuffles.
Fix: the joined records are written to the job's folder once, and the clean capture and the counts are both read from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1258 -> 747 s, shuffle 5.03 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.47 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 5090 -> 2656 s, shuffle 29.53 -> 15.52 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.90 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 1439 -> 736 s, shuffle 4.86 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.46 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -13,7 +13,7 @@ from flowsentry.functions.labels import FAMILIES, attack_class, attack_family, a
 from flowsentry.operators import profile as P
 from flowsentry.operators import separation as S
 from flowsentry.schema import NUMBER_COLUMNS
-from flowsentry.session import job_folder
+from flowsentry.session import Scratch, job_folder
 from flowsentry.sources.tables import TEST_CAPTURE, TRAIN_CAPTURE, read_capture
 
 
@@ -121,7 +121,7 @@ def approx_service_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 def holdout_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test record, how many training records are equal to it; writes the test capture without those that have one."""
     train, test = (P.dedupe(read_capture(spark, data_dir, name)) for name in (TRAIN_CAPTURE, TEST_CAPTURE))
-    found = P.count_matches(test, train)
+    found = Scratch(spark, "train-matches").materialize(P.count_matches(test, train))
     found.where("train_matches = 0").drop("train_matches").write.mode("error").parquet(os.path.join(job_folder(spark, "clean-test-capture"), "holdout_log.parquet"))
     return found.select("conn_id", "train_matches")
 

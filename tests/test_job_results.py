@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from flowsentry.functions.features import VECTOR_COLUMNS
 from flowsentry.operators import profile as P
 from flowsentry.plans import bayes_jobs, graph_jobs, mlp_jobs, profile_jobs, rule_jobs, session_jobs
+from flowsentry.schema import CAPTURE_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +54,23 @@ def test_copies_are_dropped_where_they_meet(spark, capsys):
     assert "Sort" not in before_shuffle  # it would hold a whole input split
 
 
+def test_leaked_records_are_counted_once(spark, tmp_path, capsys):
+    nan, columns = float("nan"), "conn_id long, duration double, service string, src_bytes long, label string, hot int"
+    train = [(1, 0.0, "http", 5, "normal.", 1), (2, 0.0, "http", 5, " normal", 2), (3, nan, None, None, None, 3)]
+    test = [(1, -0.0, "http", 5, "normal", 4), (2, nan, None, None, None, 5), (3, 0.0, "HTTP", 5, "normal", 6), (4, None, "http", 5, "normal.", None)]
+    for name, rows in (("conn_log", train), ("holdout_log", test)):
+        spark.createDataFrame(rows + rows[:3], columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    written = lambda: set(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "clean-test-capture-*", "holdout_log.parquet")))
+    before = written()
+    found = profile_jobs.holdout_leakage(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [(1, 2), (2, 1), (3, 0), (4, 0)]
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out  # the result is read back, not joined again
+    clean = spark.read.parquet(*written() - before)
+    assert clean.columns == CAPTURE_SCHEMA.names
+    assert sorted(r.conn_id for r in clean.collect()) == [3, 4]
+
+
 def components(edges):
     root = {}
 
