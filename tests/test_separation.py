@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowsentry.operators.mining import rule_candidates
+from flowsentry.operators.profile import dedupe
 from flowsentry.operators.separation import alarm_outcomes, alarm_thresholds, separation
-from flowsentry.plans import mlp_jobs
+from flowsentry.plans import mlp_jobs, profile_jobs
 
 NAN = float("nan")
 
@@ -33,6 +34,16 @@ def test_separation_counts_pairs(spark):
     assert want["b", "dos"] == 0.5
 
 
+def test_separation_job_counts_copies_once(spark, tmp_path, capsys):
+    rows = [(1, "normal", 5, 0.0), (2, " Normal.", 9, NAN), (3, "smurf", 7, -0.0), (4, "neptune", 9, NAN), (5, None, 100, 1.0)]
+    df = spark.createDataFrame(rows + rows[3:], "conn_id long, label string, src_bytes long, duration double")
+    df.write.parquet(f"{tmp_path}/conn_log.parquet")
+    found = profile_jobs.attribute_separation(spark, str(tmp_path))
+    assert {(r.attribute, r.family): r.separation for r in found.collect()} == {("src_bytes", "dos"): 0.625, ("duration", "dos"): 0.5}
+    dedupe(df).explain()
+    assert "first(" not in capsys.readouterr().out  # its buffers would shuffle a flag with every attribute
+
+
 def test_thresholds_keep_the_budget(spark):
     rng = random.Random(4)
     scores = [None, NAN, *[x / 8 for x in range(-8, 9)]]
